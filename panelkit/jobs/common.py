@@ -22,6 +22,7 @@ class Tables:
         self.root = root
 
     def get(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+        """Table ``name``, pruned to ``columns`` when given."""
         return read_table(self.spark, self.root, name, columns)
 
 

@@ -12,7 +12,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.operators.joins import broadcast_small
 
 
 def _missing(df: DataFrame, name: str) -> Column:
@@ -237,5 +236,4 @@ def group_trends(df: DataFrame, key: str, x: str, y: str) -> DataFrame:
 
 __all__ = ["group_count", "conditional_counts", "group_sum", "keep_last", "total_or_parts", "group_mean",
            "weighted_mean", "weighted_mean_expr", "distinct_profile", "describe", "null_profile", "coverage",
-           "value_counts", "histogram", "correlation_matrix", "target_moments", "attrition", "group_trends",
-           "broadcast_small"]
+           "value_counts", "histogram", "correlation_matrix", "target_moments", "attrition", "group_trends"]

@@ -24,14 +24,19 @@ def broadcast_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
 
 
 def assert_unique(df: DataFrame, keys: Sequence[str], name: str = "table") -> DataFrame:
-    """Fail when any key combination occurs more than once; return ``df`` unchanged.
+    """``df`` with a check, inside the plan, that no key combination repeats.
 
-    A repeated covariate key would silently multiply rows in a left join.
+    A repeated covariate key would silently multiply rows in a left join. The
+    check runs with the query that uses the table (no separate job): rows are
+    counted per key and the query fails with ``raise_error`` on a count above
+    one. The output is partitioned by ``keys``, which a following join on the
+    same keys reuses.
     """
-    dup = (df.groupBy(*keys).count().filter(F.col("count") > 1).limit(1).collect())
-    if dup:
-        raise ValueError(f"{name}: key {dict(zip(keys, dup[0][:len(keys)]))} repeats")
-    return df
+    counted = df.withColumn("__key_rows", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    message = F.concat(F.lit(f"{name}: key ("), F.concat_ws(", ", *[F.col(k).cast("string") for k in keys]),
+                       F.lit(") repeats"))
+    ok = F.coalesce(F.when(F.col("__key_rows") > 1, F.raise_error(message)).cast("boolean"), F.lit(True))
+    return counted.filter(ok).drop("__key_rows")
 
 
 def align_facts(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -53,8 +58,8 @@ def enrich(df: DataFrame, tables: Sequence[tuple[DataFrame, Sequence[str]]],
     for table, cols in tables:
         side = table.select(*keys, *cols)
         if check_unique:
-            assert_unique(side, keys)
-        out = out.join(broadcast_small(side), list(keys), "left")
+            side = assert_unique(side, keys)
+        out = out.join(side, list(keys), "left")
     return out
 
 
@@ -66,7 +71,7 @@ def lookup_code(df: DataFrame, col: str, dim: DataFrame, dim_key: str, dim_value
     ``drop`` (inner join) or ``keep`` (fall back to the code itself).
     """
     d = dim.select(F.col(dim_key).alias("__code"), F.col(dim_value).alias("__value"))
-    d = broadcast_small(d.dropDuplicates(["__code"]))
+    d = d.dropDuplicates(["__code"])
     how = "inner" if on_miss == "drop" else "left"
     joined = df.join(d, F.col(col) == F.col("__code"), how)
     value = F.col("__value")
@@ -84,7 +89,7 @@ def panel_spine(entities: DataFrame, entity: str, lo: int, hi: int, period: str
 def effective_flag(spine: DataFrame, starts: DataFrame, entity: str, start_col: str,
                    out: str, period: str = "year") -> DataFrame:
     """1 from an entity's start period on (inclusive), 0 before it or without a start."""
-    s = broadcast_small(starts.select(entity, start_col).dropDuplicates([entity]))
+    s = starts.select(entity, start_col).dropDuplicates([entity])
     joined = spine.join(s, entity, "left")
     flag = F.when(F.col(start_col).isNotNull() & (F.col(period) >= F.col(start_col)), 1).otherwise(0)
     return joined.withColumn(out, flag.cast("int")).drop(start_col)

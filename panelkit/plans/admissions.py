@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.operators.aggregates import conditional_counts, value_counts
-from panelkit.operators.joins import broadcast_small
 from panelkit.plans.arrests import STUDY_YEARS, state_list
 
 # Substance class codes: 0 none, 1 alcohol only, 2 drugs only, 3 both; -9 missing.
@@ -32,8 +31,8 @@ def kept_episodes(admissions: DataFrame, jurisdictions: DataFrame,
     """
     a = (admissions.select("episode_id", "admyr", "stfips", "alcdrug")
          .filter(F.col("admyr").between(*years) & F.col("alcdrug").isin(*ANY_SUBSTANCE)))
-    states = broadcast_small(state_list(jurisdictions).select(F.col("fips").alias("__fips"),
-                                                             F.col("juris_name").alias("state")))
+    states = state_list(jurisdictions).select(F.col("fips").alias("__fips"),
+                                              F.col("juris_name").alias("state"))
     return (a.dropDuplicates(["episode_id"])
             .join(states, F.col("stfips").cast("int") == F.col("__fips"), "inner").drop("__fips"))
 
@@ -65,8 +64,8 @@ def audit_reasons(admissions: DataFrame, jurisdictions: DataFrame) -> DataFrame:
     the code book years) and ``substance`` (null or not a class code). Rows
     with no reason are left out.
     """
-    codes = broadcast_small(jurisdictions.select(F.col("fips").alias("__fips"), F.lit(True).alias("__known"))
-                            .dropDuplicates(["__fips"]))
+    codes = (jurisdictions.select(F.col("fips").alias("__fips"), F.lit(True).alias("__known"))
+             .dropDuplicates(["__fips"]))
     joined = admissions.join(codes, F.col("stfips").cast("int") == F.col("__fips"), "left")
     reasons = F.filter(F.array(
         F.when(F.col("__known").isNull(), F.lit("state")),

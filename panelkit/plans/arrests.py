@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from panelkit.functions.numeric import to_count
 from panelkit.functions.text import strip_footnotes, strip_spaces
 from panelkit.operators.aggregates import total_or_parts
-from panelkit.operators.joins import broadcast_small
 from panelkit.operators.sets import stitch_sources
 from panelkit.operators.windows import fill_down
 from panelkit.sources.fixed_width import parse_agency_lines
@@ -55,8 +54,8 @@ def drug_detail_records(lines: DataFrame, jurisdictions: DataFrame,
     The year filter reaches the Parquet scan; the cheap line tests run before
     the 44 counters are summed.
     """
-    states = broadcast_small(state_list(jurisdictions).select(F.col("asr_code").alias("state_code"),
-                                                             F.col("juris_name").alias("state")))
+    states = state_list(jurisdictions).select(F.col("asr_code").alias("state_code"),
+                                              F.col("juris_name").alias("state"))
     parsed = parse_agency_lines(_years(lines.select("file_name", "year", "line_no", "line"), "year", years))
     kept = parsed.filter((F.col("record_type") == DETAIL_RECORD_TYPE)
                          & F.col("offence").isin(DRUG_TOTAL_CODE, *DRUG_PART_CODES))
@@ -153,8 +152,8 @@ def report_totals(rows: DataFrame, jurisdictions: DataFrame,
     state's section.
     """
     classified = report_section_rows(_years(rows, "year", years))
-    names = broadcast_small(state_list(jurisdictions).select(F.upper("juris_name").alias("section"),
-                                                            F.col("juris_name").alias("state")))
+    names = state_list(jurisdictions).select(F.upper("juris_name").alias("section"),
+                                             F.col("juris_name").alias("state"))
     totals = classified.filter(F.col("is_total") & F.col("section").isNotNull()).join(names, "section", "inner")
     return (totals.groupBy("state", "year").agg(F.sum("value").cast("bigint").alias("drug_arrests"))
             .select("state", "year", "drug_arrests", F.lit("Table69").alias("source")))
@@ -172,8 +171,8 @@ def payload_totals(payloads: DataFrame, jurisdictions: DataFrame,
     measured = (records.select("payload_id", "record_no", "state_abbr", period.alias("year"), value.alias("value"))
                 .filter(F.col("year").isNotNull() & F.col("value").isNotNull()))
     measured = _years(measured, "year", years)
-    names = broadcast_small(jurisdictions.select(F.col("abbr").alias("state_abbr"), F.col("juris_name"))
-                            .dropDuplicates(["state_abbr"]))
+    names = (jurisdictions.select(F.col("abbr").alias("state_abbr"), F.col("juris_name"))
+             .dropDuplicates(["state_abbr"]))
     return (measured.join(names, "state_abbr", "left")
             .select(F.col("payload_id").cast("bigint"), "record_no",
                     F.coalesce("juris_name", "state_abbr").alias("state"), "state_abbr",

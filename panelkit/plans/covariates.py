@@ -10,7 +10,7 @@ from panelkit.functions.categories import alignment_class, control_class, indica
 from panelkit.functions.numeric import nan_to_null, rate_per, share, to_integer, to_number, two_way_share
 from panelkit.functions.text import normalize_name
 from panelkit.operators.filters import drop_members, select_snapshot
-from panelkit.operators.joins import asof_prior, broadcast_small, effective_flag, panel_spine
+from panelkit.operators.joins import asof_prior, effective_flag, panel_spine
 from panelkit.operators.windows import signed_streak
 from panelkit.plans.arrests import STUDY_YEARS, state_list
 from panelkit.sources.payloads import json_header_table, json_records
@@ -87,7 +87,7 @@ def prison_indicator_extract(history: DataFrame, jurisdictions: DataFrame,
     h = history.select("state_name", "year", "total_prison_pop", "total_prison_pop_rate")
     if years is not None:
         h = h.filter(F.col("year").between(*years))
-    names = broadcast_small(state_list(jurisdictions).select(F.col("juris_name").alias("state")))
+    names = state_list(jurisdictions).select(F.col("juris_name").alias("state"))
     h = h.dropDuplicates(["state_name", "year"]).withColumn("state", normalize_name("state_name"))
     return h.join(names, "state", "inner").select(
         "state", F.col("year").cast("int"),
@@ -101,14 +101,14 @@ def staffing_rates(staff: DataFrame, jurisdictions: DataFrame, demographics: Dat
     s = staff.select("staff_id", "data_year", "state_abbr", "officer_ct")
     if years is not None:
         s = s.filter(F.col("data_year").between(*years))
-    states = broadcast_small(state_list(jurisdictions).select(F.col("abbr").alias("__abbr"),
-                                                             F.col("juris_name").alias("state")))
+    states = state_list(jurisdictions).select(F.col("abbr").alias("__abbr"),
+                                              F.col("juris_name").alias("state"))
     s = s.dropDuplicates(["staff_id"]).join(states, F.upper("state_abbr") == F.col("__abbr"), "inner")
     totals = (s.groupBy("state", F.col("data_year").cast("int").alias("year"))
               .agg(F.coalesce(F.sum("officer_ct"), F.lit(0)).cast("bigint").alias("total_officers")))
     pop = demographics.select(normalize_name("state").alias("state"), "year", "population")
     pop = pop.groupBy("state", "year").agg(F.max("population").alias("population"))
-    return (totals.join(broadcast_small(pop), ["state", "year"], "left")
+    return (totals.join(pop, ["state", "year"], "left")
             .select("state", "year", "total_officers",
                     rate_per("total_officers", "population").alias("police_per_100k")))
 
@@ -126,7 +126,7 @@ def policy_calendar(jurisdictions: DataFrame, governors: DataFrame,
     spine = panel_spine(states, "state", *years)
     flagged = effective_flag(spine, states, "state", "legal_from", "marijuana_legal")
     gov = _governors(governors).groupBy("state", "year").agg(F.first("republican_gov").alias("republican_gov"))
-    return (flagged.join(broadcast_small(gov), ["state", "year"], "left")
+    return (flagged.join(gov, ["state", "year"], "left")
             .select("state", F.col("year").cast("int"), "marijuana_legal", "republican_gov"))
 
 
@@ -136,14 +136,14 @@ def tenure_features(jurisdictions: DataFrame, governors: DataFrame, elections: D
     """Signed governor-party streak and the prior presidential vote share per state and year."""
     states = state_list(jurisdictions).select(F.col("juris_name").alias("state"), "streak_seed")
     spine = panel_spine(states, "state", *years)
-    seeds = broadcast_small(states.dropDuplicates(["state"]))
+    seeds = states.dropDuplicates(["state"])
     gov = _governors(governors).join(seeds, "state", "left")
     streak = signed_streak(gov, "republican_gov", "state", "year", seed="streak_seed",
                            out="gov_streak", switch_bonus=switch_bonus).select("state", "year", "gov_streak")
     votes = elections.dropDuplicates(["state", "year"]).select(
         normalize_name("state").alias("state"), F.col("year").cast("int").alias("year"),
         F.col("vote_rep").cast("double").alias("vote_rep"))
-    with_streak = spine.join(broadcast_small(streak), ["state", "year"], "left")
+    with_streak = spine.join(streak, ["state", "year"], "left")
     out = asof_prior(with_streak, votes, key="state", time="year", value="vote_rep", out="pres_vote_rep",
                      obs_time="year", strict=strict_prior)
     return out.select("state", F.col("year").cast("int"), "gov_streak", "pres_vote_rep")
@@ -162,11 +162,11 @@ def control_features(seats: DataFrame, governors: DataFrame,
               .select("__key", F.coalesce(F.col("__max") <= 0, F.lit(True)).alias("__exempt")))
     if years is not None:
         s = s.filter(F.col("year").between(*years))
-    s = s.join(broadcast_small(exempt), "__key", "left")
+    s = s.join(exempt, "__key", "left")
     leg = control_class("senate_rep", "senate_dem", "house_rep", "house_dem",
                         exempt=F.coalesce(F.col("__exempt"), F.lit(False)), supplied="leg_control")
-    gov = broadcast_small(_governors(governors).groupBy(F.col("state").alias("__key"), "year")
-                          .agg(F.first("republican_gov").alias("__gov")))
+    gov = (_governors(governors).groupBy(F.col("state").alias("__key"), "year")
+           .agg(F.first("republican_gov").alias("__gov")))
     staged = (s.join(gov, ["__key", "year"], "left")
               .withColumn("leg_control", leg)
               .withColumn("unified_rep", starts_flag("leg_control", "Rep"))

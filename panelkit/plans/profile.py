@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from panelkit.functions.categories import threshold_label
 from panelkit.functions.numeric import log_target, round_report
 from panelkit.operators import aggregates as agg
-from panelkit.operators.joins import broadcast_small
 from panelkit.operators.ordering import bottom_k, rank_entities, top_k
 from panelkit.operators.sets import stitch_sources
 from panelkit.plans.panel import ANALYSIS_COLUMNS
@@ -30,8 +29,8 @@ def entity_scorecard(analysis: DataFrame, jurisdictions: DataFrame) -> DataFrame
     """Mean index and rates per state, with its code, orientation label and rank."""
     means = agg.group_mean(analysis, ["state"], {"avg_index": INDEX, "avg_arrest": "arrest_rate",
                                                   "avg_treatment": "treatment_rate"})
-    codes = broadcast_small(jurisdictions.select(F.col("juris_name").alias("state"), F.col("abbr").alias("code"))
-                            .filter(F.col("code").isNotNull()).dropDuplicates(["state"]))
+    codes = (jurisdictions.select(F.col("juris_name").alias("state"), F.col("abbr").alias("code"))
+             .filter(F.col("code").isNotNull()).dropDuplicates(["state"]))
     coded = means.join(codes, "state", "inner").withColumn(
         "orientation", threshold_label("avg_index", ORIENTATION_CUT, ORIENTATION_HIGH, ORIENTATION_LOW))
     ranked = rank_entities(coded, "avg_index", "state")
@@ -121,3 +120,20 @@ def period_coverage(sources: dict[str, DataFrame]) -> DataFrame:
     return stitch_sources([agg.coverage(df.select("state", "year"), "year", "state")
                            .select(F.lit(name).alias("source"), F.col("year").cast("int"), "rows")
                            for name, df in sources.items()])
+
+
+def staffing_index(panel: DataFrame, staffing: DataFrame) -> DataFrame:
+    """Per state: rows with both an index and a staffing rate, their means and correlation.
+
+    The correlation is null with fewer than two rows or a constant side.
+    """
+    both = (panel.select("state", "year", INDEX)
+            .join(staffing.select("state", "year", "police_per_100k"), ["state", "year"], "left")
+            .filter(F.col(INDEX).isNotNull() & F.col("police_per_100k").isNotNull()))
+    y, x = F.col(INDEX), F.col("police_per_100k")
+    g = both.groupBy("state").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg(x).alias("mean_police"), F.avg(y).alias("mean_index"),
+        F.regr_sxx(y, x).alias("sxx"), F.regr_syy(y, x).alias("syy"), F.regr_sxy(y, x).alias("sxy"))
+    corr = F.when((F.col("rows") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
+                  F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+    return g.select("state", F.col("rows").cast("bigint"), "mean_police", "mean_index", corr.alias("corr"))

@@ -27,17 +27,18 @@ def build_session(app_name: str = "panelkit", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for intermediate tables: ``spark.checkpoint.dir``.
 
     Jobs write intermediate and output tables below it so that every executor
     can read them back and lineage can be cut without machine-local storage.
+    When the setting is absent the session's warehouse folder is used, which a
+    cluster keeps on shared storage as well.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage")
+        root = spark.conf.get("spark.sql.warehouse.dir") + "/_panelkit_scratch"
     return root.rstrip("/")
 
 
@@ -46,7 +47,6 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         spark.sparkContext.setCheckpointDir(fallback)
-        spark.conf.set("spark.checkpoint.dir", fallback)
         root = fallback
     return root.rstrip("/")
 
