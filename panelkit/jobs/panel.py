@@ -63,21 +63,25 @@ def staffing_index_panel(spark: SparkSession, root: str) -> DataFrame:
     return prof.staffing_index(p, staffing)
 
 
-def exclusion_filter(spark: SparkSession, root: str) -> DataFrame:
-    """Panel rows left after two quality rules: one state from 2021 on, and one whole state.
+def quality_rules(jurisdictions: DataFrame) -> DataFrame:
+    """Two quality rules built from the code list: the jurisdiction with code 6 from 2021 on,
+    and the whole of the state that comes first by name.
 
-    The rules name the jurisdiction with code 6 from 2021, and the state that
-    comes first by name; they are built from the code list.
+    Columns ``state, year_from, year_to``; a null bound is open.
     """
-    t = Tables(spark, root)
-    juris = t.get("jurisdictions")
-    states = juris.filter(F.col("kind") == "state")
-    from_2021 = juris.filter(F.col("fips") == 6).select(
+    states = jurisdictions.filter(F.col("kind") == "state")
+    from_2021 = jurisdictions.filter(F.col("fips") == 6).select(
         F.col("juris_name").alias("state"), F.lit(2021).alias("year_from"), F.lit(None).cast("int").alias("year_to"))
     first = (states.agg(F.min("juris_name").alias("state"))
              .select("state", F.lit(None).cast("int").alias("year_from"), F.lit(None).cast("int").alias("year_to")))
-    rules = from_2021.unionByName(first)
-    return exclude_by_rules(panel(t), rules).select("state", "year", "criminalization_index")
+    return from_2021.unionByName(first)
+
+
+def exclusion_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Panel rows matched by no quality rule (see ``quality_rules``)."""
+    t = Tables(spark, root)
+    return exclude_by_rules(panel(t), quality_rules(t.get("jurisdictions"))).select(
+        "state", "year", "criminalization_index")
 
 
 def entity_scorecard(spark: SparkSession, root: str) -> DataFrame:
