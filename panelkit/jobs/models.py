@@ -105,8 +105,12 @@ def compare_models(spark: SparkSession, root: str) -> DataFrame:
     return trees.compare_models(_folded(spark, root), trees.default_models())
 
 
-def random_search_boosting(spark: SparkSession, root: str, n: int = 60) -> DataFrame:
-    """Mean cross-validated R² of ``n`` sampled points of the boosting search space; the best is marked."""
+def random_search_boosting(spark: SparkSession, root: str, n: int = 6) -> DataFrame:
+    """Mean cross-validated R² of ``n`` sampled points of the boosting search space; the best is marked.
+
+    Each point costs five boosting fits of 300 to 1000 rounds, so the job
+    samples six points by default; ``trees.random_search`` defaults to 60.
+    """
     return trees.random_search(_folded(spark, root), "boosting", n)
 
 
@@ -189,25 +193,28 @@ def model_report(spark: SparkSession, root: str, trees_n: int = 400, rounds: int
 def experiment_sweep(spark: SparkSession, root: str, trees_n: tuple[int, ...] = (100, 400)) -> DataFrame:
     """Cross-validated scores across exclusion rules, feature sets, label form, tree counts and model choice.
 
-    Configurations: with and without the quality rules; baseline and
-    extended features; log and raw index; least squares and forests of each
-    size in ``trees_n``. Each configuration is one row.
+    Least squares runs on every combination of exclusion (none or the
+    quality rules), feature set (baseline or extended) and label (log or raw
+    index). Forests of each size in ``trees_n`` run on the extended, logged,
+    unexcluded rows. Each configuration is one row.
     """
     t = Tables(spark, root)
     rules = quality_rules(t.get("jurisdictions"))
     rows = []
+
+    def add(excl_name: str, fset: str, log_label: bool, model_name: str, n_trees: int, metrics: DataFrame) -> None:
+        summary = trees.summarize(metrics, model_name)
+        rows.append(summary.select(F.lit(excl_name).alias("exclusion"), F.lit(fset).alias("feature_set"),
+                                   F.lit(log_label).alias("log_label"), "model", F.lit(n_trees).alias("trees"),
+                                   "r2", "r2_std", "mae", "rmse"))
+
     for excl_name, excl in (("none", None), ("rules", rules)):
         for fset in ("baseline", "extended"):
             for log_label in (True, False):
                 frame = feat.assign_folds(_frame(spark, root, fset, excl, log_label, t), ("state", "year"), FOLDS,
-                                          SEED).persist()
-                size = len(feat.FEATURE_SETS[fset])
-                specs = [("linear", 0, None)] + [("forest", n, trees.random_forest(n)) for n in trees_n]
-                for model_name, n_trees, spec in specs:
-                    metrics = (linear.linear_cv(frame, size) if spec is None
-                               else trees.cross_validate(frame, spec))
-                    summary = trees.summarize(metrics, model_name)
-                    rows.append(summary.select(F.lit(excl_name).alias("exclusion"), F.lit(fset).alias("feature_set"),
-                                               F.lit(log_label).alias("log_label"), "model",
-                                               F.lit(n_trees).alias("trees"), "r2", "r2_std", "mae", "rmse"))
+                                          SEED)
+                add(excl_name, fset, log_label, "linear", 0, linear.linear_cv(frame, len(feat.FEATURE_SETS[fset])))
+    frame = feat.assign_folds(_frame(spark, root, "extended", None, True, t), ("state", "year"), FOLDS, SEED)
+    for n in trees_n:
+        add("none", "extended", True, "forest", n, trees.cross_validate(frame, trees.random_forest(n)))
     return write_and_read(reduce(DataFrame.unionByName, rows), "experiment_sweep")
