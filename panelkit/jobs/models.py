@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from panelkit.jobs.common import Tables, panel, write_and_read
 from panelkit.jobs.panel import quality_rules
 from panelkit.models import features as feat
-from panelkit.models import linear, trees
+from panelkit.models import linear, search, trees
 from panelkit.operators.filters import exclude_by_rules
 from panelkit.operators.ordering import arg_max
 
@@ -105,20 +105,19 @@ def compare_models(spark: SparkSession, root: str) -> DataFrame:
     return trees.compare_models(_folded(spark, root), trees.default_models())
 
 
-def random_search_boosting(spark: SparkSession, root: str, n: int = 6) -> DataFrame:
+def random_search_boosting(spark: SparkSession, root: str, n: int = 60) -> DataFrame:
     """Mean cross-validated R² of ``n`` sampled points of the boosting search space; the best is marked.
 
-    Each point costs five boosting fits of 300 to 1000 rounds, so the job
-    samples six points by default; ``trees.random_search`` defaults to 60.
+    The ``n`` x 5 fold fits run as parallel Spark tasks.
     """
-    return trees.random_search(_folded(spark, root), "boosting", n)
+    return search.random_search(_folded(spark, root), "boosting", n)
 
 
 def select_model(spark: SparkSession, root: str, tuned: DataFrame | None = None,
                  override: str | None = None) -> DataFrame:
     """Refit the chosen model family on all rows and report it.
 
-    With ``tuned`` (rows of ``random_search`` for both families) the family
+    With ``tuned`` (rows of ``search.random_search`` for both families) the family
     with the higher best score wins and column-sampled boosting wins ties;
     without tuning column-sampled boosting is chosen. ``override`` names a
     family to use regardless. Returns one row: family, params, cv_r2, rows,
