@@ -2,8 +2,8 @@
 
 Each job builds the panel from the sources under ``root``, writes the feature
 rows once to the shared scratch folder (cutting the lineage back to the raw
-sources), and fits on those rows. Linear fits are single aggregations; tree
-ensembles are MLlib fits.
+sources), and fits on those rows. Linear fits are single aggregations,
+forests are MLlib fits, and boosting runs one Spark task per (model, fold).
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from panelkit.jobs.common import Tables, panel, write_and_read
 from panelkit.jobs.panel import quality_rules
 from panelkit.models import features as feat
-from panelkit.models import linear, search, trees
+from panelkit.models import boosting, linear, trees
 from panelkit.operators.filters import exclude_by_rules
 from panelkit.operators.ordering import arg_max
 
@@ -110,24 +110,23 @@ def random_search_boosting(spark: SparkSession, root: str, n: int = 60) -> DataF
 
     The ``n`` x 5 fold fits run as parallel Spark tasks.
     """
-    return search.random_search(_folded(spark, root), "boosting", n)
+    return boosting.random_search(_folded(spark, root), "boosting", n)
 
 
 def select_model(spark: SparkSession, root: str, tuned: DataFrame | None = None,
                  override: str | None = None) -> DataFrame:
     """Refit the chosen model family on all rows and report it.
 
-    With ``tuned`` (rows of ``search.random_search`` for both families) the family
-    with the higher best score wins and column-sampled boosting wins ties;
-    without tuning column-sampled boosting is chosen. ``override`` names a
-    family to use regardless. Returns one row: family, params, cv_r2, rows,
-    in-sample r2.
+    With ``tuned`` (rows of ``boosting.random_search`` for both families) the
+    family with the higher best score wins and column-sampled boosting wins
+    ties; without tuning column-sampled boosting is chosen with its default
+    settings. ``override`` names a family to use regardless. Returns one
+    row: family, params, cv_r2, rows, in-sample r2.
     """
     frame = _frame(spark, root)
     family, params, cv_r2 = _choose(tuned, override)
-    spec = trees.boosting_from(params, family) if params else trees.column_sampled_boosting()
-    model = trees.fit_model(frame, spec)
-    scored = model.transform(trees.with_vector(frame))
+    spec = trees.boosting_from(params, family) if params else _default_spec(family)
+    scored, _ = boosting.refit(frame, spec.family, spec.params)
     err = F.col("label") - F.col("prediction")
     import json
     return scored.agg(F.lit(family).alias("family"), F.lit(json.dumps(spec.params, sort_keys=True)).alias("params"),
@@ -135,6 +134,10 @@ def select_model(spark: SparkSession, root: str, tuned: DataFrame | None = None,
                       (F.lit(1.0) - F.try_divide(F.avg(err * err), F.var_pop("label"))).alias("r2"))
 
 
+def _default_spec(family: str) -> trees.ModelSpec:
+    return trees.boosted_trees() if family == "boosting" else trees.column_sampled_boosting()
+
+
 def _choose(tuned: DataFrame | None, override: str | None) -> tuple[str, dict | None, float | None]:
     import json
     if override is not None and tuned is None:
@@ -149,14 +152,15 @@ def _choose(tuned: DataFrame | None, override: str | None) -> tuple[str, dict |
     return row["family"], json.loads(row["params"]), row["r2"]
 
 
-def _selected_model(spark: SparkSession, root: str):
-    frame = _frame(spark, root)
-    return trees.fit_model(frame, trees.column_sampled_boosting())
-
-
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
-    """Normalised, ranked feature importances of the selected boosting model."""
-    return trees.feature_importance(_selected_model(spark, root), feat.EXTENDED, spark)
+    """Normalised, ranked feature importances of the selected model (column-sampled boosting on all rows).
+
+    A feature's importance is its share of the squared-error reduction of
+    every split on it.
+    """
+    spec = trees.column_sampled_boosting()
+    _, gains = boosting.refit(_frame(spark, root), spec.family, spec.params)
+    return trees.ranked_importances(gains, feat.EXTENDED)
 
 
 def top_predictor(spark: SparkSession, root: str) -> DataFrame:
