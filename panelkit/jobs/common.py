@@ -10,7 +10,6 @@ from panelkit.plans import admissions as adm
 from panelkit.plans import arrests as arr
 from panelkit.plans import covariates as cov
 from panelkit.plans.panel import PanelInputs, build_panel
-from panelkit.session import fresh_dir
 from panelkit.sources.tables import read_table
 
 
@@ -66,17 +65,3 @@ def stored_panel(t: Tables) -> DataFrame:
     lineage back to the raw sources.
     """
     return panel(t).checkpoint(eager=True)
-
-
-def write_and_read(df: DataFrame, name: str, fmt: str = "parquet", partition_by: str | None = None) -> DataFrame:
-    """Write ``df`` to a fresh folder for job ``name`` and return the table read back."""
-    spark = df.sparkSession
-    path = fresh_dir(spark, name)
-    writer = df.write.mode("errorifexists").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.save(path)
-    out = spark.read.format(fmt).load(path)
-    if partition_by:
-        out = out.select(*df.columns)
-    return out

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelkit.jobs.common import Tables, demographics, stitched_arrests, write_and_read
+from panelkit.jobs.common import Tables, demographics, stitched_arrests
 from panelkit.plans import admissions as adm
 from panelkit.plans import arrests as arr
 from panelkit.plans import covariates as cov
+from panelkit.sources.sinks import write_and_read
 
 
 def agency_record_totals(spark: SparkSession, root: str) -> DataFrame:

@@ -13,12 +13,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.jobs.common import Tables, panel, write_and_read
+from panelkit.jobs.common import Tables, panel
 from panelkit.jobs.panel import quality_rules
-from panelkit.models import features as feat
 from panelkit.models import boosting, linear, trees
+from panelkit.models import features as feat
 from panelkit.operators.filters import exclude_by_rules
 from panelkit.operators.ordering import arg_max
+from panelkit.sources.sinks import write_and_read
 
 FOLDS = 5
 SEED = 42

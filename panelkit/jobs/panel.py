@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.jobs.common import Tables, panel, panel_inputs, write_and_read
+from panelkit.jobs.common import Tables, panel, panel_inputs
 from panelkit.operators import aggregates as agg
 from panelkit.operators.filters import exclude_by_rules
 from panelkit.operators.joins import assert_unique
@@ -18,6 +18,7 @@ from panelkit.plans import admissions as adm
 from panelkit.plans import covariates as cov
 from panelkit.plans import profile as prof
 from panelkit.plans.panel import KEYS, PANEL_COLUMNS, analysis_rows, build_panel, refresh_merge
+from panelkit.sources.sinks import write_and_read
 
 # Admission records stored before this instant make up the first panel of a refresh.
 REFRESH_CUTOFF = "2023-01-01 00:00:00"
