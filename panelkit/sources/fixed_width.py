@@ -42,14 +42,16 @@ def sum_repeated_fields(text: Column, start: int, width: int, n: int) -> Column:
     """Sum ``n`` consecutive integer fields of ``width`` characters from ``start``.
 
     Each field is trimmed; blank fields, fields past the end of the line and
-    anything but an optional sign and digits are skipped, negatives add. The
-    expression is unrolled so whole-stage codegen compiles it.
+    anything but an optional sign and digits are skipped, negatives add.
+    The counter area is split into its fields in one pass and blank fields
+    are dropped before the array cast: a failed string-to-number cast costs
+    tens of times a successful one, and most skipped fields are blank.
     """
-    total = F.lit(0).cast("bigint")
-    for i in range(n):
-        field = F.substring(text, start + i * width, width)
-        total = total + F.coalesce(to_integer(field), F.lit(0).cast("bigint"))
-    return total
+    zero = F.lit(0).cast("bigint")
+    region = F.substring(text, start, width * n)
+    fields = F.split(region, f"(?s)(?<=\\G.{{{width}}})")
+    present = F.filter(fields, lambda f: F.trim(f) != "")
+    return F.aggregate(present.try_cast("array<bigint>"), zero, lambda acc, v: acc + F.coalesce(v, zero))
 
 
 def parse_agency_lines(lines: DataFrame, line_col: str = "line", min_length: int = 25) -> DataFrame:

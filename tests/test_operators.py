@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -151,6 +152,27 @@ def test_agency_line_counters(spark):
     assert got[3]["counter_total"] == 5 and got[3]["agency_name"] is None
 
 
+def test_agency_line_counters_match_field_by_field_casts(spark):
+    # Made-up counters for the test: control and line-break bytes, tabs, signs, full-width numbers, a cut line.
+    rng = random.Random(3)
+    pieces = ["         ", "        7", "\t      12", "  \x85   4 ", "      -31", "999999999", "      abc",
+              "   1 2   ", "        +", "+8       ", "\x00\x00\x00\x00\x00\x00\x00\x00\x00", "  \xa0   5"]
+    rows = []
+    for i in range(60):
+        counters = "".join(rng.choice(pieces) for _ in range(44))
+        line = "3" + "07" + "AGENCY1" + " " * 12 + "18 " + " " * 15 + counters + "Name"
+        rows.append((i, line[: rng.choice([len(line), 25, 47, 200, 436])].encode("latin-1")))
+    df = spark.createDataFrame(rows, "id int, line binary")
+    text = F.decode(F.col("line"), "ISO-8859-1")
+    by_field = F.lit(0).cast("bigint")
+    for k in range(44):
+        field = F.substring(text, 41 + 9 * k, 9).try_cast("bigint")
+        by_field = by_field + F.coalesce(field, F.lit(0).cast("bigint"))
+    expected = {r["id"]: r["total"] for r in df.select("id", by_field.alias("total")).collect()}
+    got = {r["id"]: r["counter_total"] for r in parse_agency_lines(df).collect()}
+    assert got == expected
+
+
 def test_json_payload_shapes(spark):
     # Made-up arrest payloads for the test, one per accepted or rejected shape.
     bodies = [(1, '[{"year": 2016, "actual": 7}, 5, {"data_year": 2017, "actual": null}]'),
