@@ -8,6 +8,7 @@ forests are MLlib fits, and boosting runs one Spark task per (model, fold).
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -129,7 +130,6 @@ def select_model(spark: SparkSession, root: str, tuned: DataFrame | None = None,
     spec = trees.boosting_from(params, family) if params else _default_spec(family)
     scored, _ = boosting.refit(frame, spec.family, spec.params)
     err = F.col("label") - F.col("prediction")
-    import json
     return scored.agg(F.lit(family).alias("family"), F.lit(json.dumps(spec.params, sort_keys=True)).alias("params"),
                       F.lit(cv_r2).cast("double").alias("cv_r2"), F.count(F.lit(1)).alias("rows"),
                       (F.lit(1.0) - F.try_divide(F.avg(err * err), F.var_pop("label"))).alias("r2"))
@@ -140,7 +140,6 @@ def _default_spec(family: str) -> trees.ModelSpec:
 
 
 def _choose(tuned: DataFrame | None, override: str | None) -> tuple[str, dict | None, float | None]:
-    import json
     if override is not None and tuned is None:
         return override, None, None
     if tuned is None:
