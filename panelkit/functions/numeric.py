@@ -41,9 +41,12 @@ def to_integer(c: str | Column) -> Column:
     """Parse text holding an optional sign and digits, surrounding white space allowed.
 
     Anything else (fractions, exponents, letters, blanks) gives null. This is
-    Spark's own string-to-long cast, so it stays inside generated code.
+    Spark's own string-to-long cast, so it stays inside generated code; blank
+    text skips the cast, because a failed cast costs tens of times a
+    successful one.
     """
-    return _col(c).try_cast("bigint")
+    c = _col(c)
+    return F.when(F.trim(c.cast("string")) != "", c.try_cast("bigint"))
 
 
 def share(part: str | Column, whole: str | Column) -> Column:

@@ -56,12 +56,3 @@ def panel_inputs(t: Tables, admissions: DataFrame | None = None) -> PanelInputs:
 def panel(t: Tables, admissions: DataFrame | None = None) -> DataFrame:
     """The 27-column state-year panel built from the stored source tables."""
     return build_panel(panel_inputs(t, admissions))
-
-
-def stored_panel(t: Tables) -> DataFrame:
-    """The panel, checkpointed so that jobs reading it several times build it once.
-
-    The checkpoint lands in the shared ``spark.checkpoint.dir`` and cuts the
-    lineage back to the raw sources.
-    """
-    return panel(t).checkpoint(eager=True)

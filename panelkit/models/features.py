@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions.categories import member_indicator
 from panelkit.functions.numeric import log_target
+from panelkit.operators.columns import group_dummies
 
 INDEX = "criminalization_index"
 
@@ -45,12 +45,8 @@ def with_regions(panel: DataFrame, jurisdictions: DataFrame, entity: str = "stat
     """Add the region indicators and ``region_base`` from each state's region group."""
     regions = jurisdictions.select(F.col("juris_name").alias(entity), "region_group").dropDuplicates([entity])
     out = panel.join(regions, entity, "left")
-    cols = {name: member_indicator("region_group", [group]) for name, group in REGION_DUMMIES.items()}
-    out = out.withColumns(cols)
-    base = F.lit(1.0)
-    for name in REGION_DUMMIES:
-        base = base - F.col(name)
-    return out.withColumn("region_base", base).drop("region_group")
+    groups = {name: [group] for name, group in REGION_DUMMIES.items()}
+    return group_dummies(out, "region_group", groups, base="region_base").drop("region_group")
 
 
 def feature_column(name: str) -> Column:

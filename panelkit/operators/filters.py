@@ -88,3 +88,13 @@ def complete_cases(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         ok = c.isNotNull() & ~F.isnan(c) if dtype in ("double", "float") else c.isNotNull()
         cond = cond & ok
     return df.filter(cond)
+
+
+def filter_records(df: DataFrame, record_type: str, codes: Sequence[str], type_col: str = "record_type",
+                   code_col: str = "code") -> DataFrame:
+    """Records of one ``record_type`` whose ``code_col`` is one of ``codes``.
+
+    Placed right after a scan, the conditions run before any costly column
+    of the same rows is computed.
+    """
+    return df.filter((F.col(type_col) == record_type) & F.col(code_col).isin(*codes))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.numeric import to_count
 from panelkit.functions.text import strip_footnotes, strip_spaces
 from panelkit.operators.aggregates import total_or_parts
+from panelkit.operators.filters import filter_records
 from panelkit.operators.sets import stitch_sources
 from panelkit.operators.windows import fill_down
 from panelkit.sources.fixed_width import parse_agency_lines
@@ -57,8 +58,7 @@ def drug_detail_records(lines: DataFrame, jurisdictions: DataFrame,
     states = state_list(jurisdictions).select(F.col("asr_code").alias("state_code"),
                                               F.col("juris_name").alias("state"))
     parsed = parse_agency_lines(_years(lines.select("file_name", "year", "line_no", "line"), "year", years))
-    kept = parsed.filter((F.col("record_type") == DETAIL_RECORD_TYPE)
-                         & F.col("offence").isin(DRUG_TOTAL_CODE, *DRUG_PART_CODES))
+    kept = filter_records(parsed, DETAIL_RECORD_TYPE, (DRUG_TOTAL_CODE, *DRUG_PART_CODES), code_col="offence")
     return kept.join(states, "state_code", "inner").select(
         "file_name", "year", "line_no", "state", "agency", "offence", F.col("counter_total").alias("count"))
 
@@ -118,27 +118,38 @@ def agency_offence_mix(lines: DataFrame, jurisdictions: DataFrame,
             .select(F.col("year").cast("int"), "pattern", "agencies", "arrests"))
 
 
-def report_section_rows(rows: DataFrame) -> DataFrame:
-    """Classify report sheet rows and carry the section label down each sheet.
+def classify_report_row(cells: Column, year: Column) -> tuple[Column, Column]:
+    """(section label or null, is total row) of one report sheet row.
 
-    ``section`` is the cleaned label of the row or the latest one above it in
-    the same file; ``value`` is the count of a total row (0 when unreadable).
+    The first cell is a label unless it is blank, a title (including the
+    sheet's year title) or a note; the label is the cell without footnote
+    digits and commas. A row is a total row when its second cell contains
+    the total-row text.
     """
-    cells = F.col("cells")
     c0, c1 = F.try_element_at(cells, F.lit(1)), F.try_element_at(cells, F.lit(2))
-    count_cell = F.try_element_at(cells, F.lit(REPORT_COUNT_CELL + 1))
     trimmed = strip_spaces(c0)
-    titles = F.array(*[F.lit(t) for t in REPORT_TITLES], F.concat(F.lit(REPORT_YEAR_TITLE), F.col("year").cast("string")))
+    titles = F.array(*[F.lit(t) for t in REPORT_TITLES], F.concat(F.lit(REPORT_YEAR_TITLE), year.cast("string")))
     candidate = c0.isNotNull() & (trimmed != "") & ~F.array_contains(titles, trimmed)
     cleaned = strip_footnotes(c0)
     not_label = F.lit(False)
     for prefix in REPORT_NOT_LABEL_PREFIXES:
         not_label = not_label | cleaned.startswith(prefix)
     label = F.when(candidate & cleaned.isNotNull() & ~not_label, cleaned)
+    return label, F.coalesce(c1.contains(REPORT_TOTAL_ROW), F.lit(False))
+
+
+def report_section_rows(rows: DataFrame) -> DataFrame:
+    """Classify report sheet rows and carry the section label down each sheet.
+
+    ``section`` is the cleaned label of the row or the latest one above it in
+    the same file; ``value`` is the count of a total row (0 when unreadable).
+    """
+    cells = F.col("cells")
+    count_cell = F.try_element_at(cells, F.lit(REPORT_COUNT_CELL + 1))
+    label, is_total = classify_report_row(cells, F.col("year"))
     sheet = rows.dropDuplicates(["file_name", "row_no"]).select(
         "file_name", "row_no", "year", "cells", label.alias("__label"))
     filled = fill_down(sheet, "__label", ["file_name"], ["row_no"], out="section")
-    is_total = F.coalesce(c1.contains(REPORT_TOTAL_ROW), F.lit(False))
     return filled.select("file_name", F.col("row_no").cast("int"), F.col("year").cast("int"), "section",
                          F.col("__label").isNotNull().alias("is_label"), is_total.alias("is_total"),
                          F.when(is_total, to_count(count_cell)).alias("value"))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from panelkit.functions.categories import alignment_class, control_class, indicator, starts_flag
+from panelkit.functions.categories import alignment_class, control_class, starts_flag
 from panelkit.functions.numeric import nan_to_null, rate_per, share, to_integer, to_number, two_way_share
 from panelkit.functions.text import normalize_name
+from panelkit.operators.columns import dummies
 from panelkit.operators.filters import drop_members, select_snapshot
 from panelkit.operators.joins import asof_prior, effective_flag, panel_spine
 from panelkit.operators.windows import signed_streak
@@ -172,9 +173,10 @@ def control_features(seats: DataFrame, governors: DataFrame,
               .withColumn("unified_rep", starts_flag("leg_control", "Rep"))
               .withColumn("unified_dem", starts_flag("leg_control", "Dem")))
     staged = staged.withColumn("gov_leg_alignment", alignment_class("__gov", "unified_rep", "unified_dem"))
+    staged = dummies(staged, "gov_leg_alignment", ALIGNMENT_DUMMIES, prefix="align")
     return staged.select(
         "state", F.col("year").cast("int"), "leg_control",
         two_way_share("senate_rep", "senate_dem").alias("senate_rep_pct"),
         two_way_share("house_rep", "house_dem").alias("house_rep_pct"),
         "unified_rep", "unified_dem", "gov_leg_alignment",
-        *[indicator("gov_leg_alignment", c).alias(f"align_{c}") for c in ALIGNMENT_DUMMIES])
+        *[f"align_{c}" for c in ALIGNMENT_DUMMIES])

@@ -12,7 +12,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelkit.functions.numeric import to_integer
 
 # Layout of an agency arrest record: field -> (1-based start, width).
 AGENCY_RECORD_LAYOUT: dict[str, tuple[int, int]] = {

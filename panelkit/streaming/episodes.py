@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (ByteType, LongType, ShortType, StructField, StructType, TimestampType)
 
+from panelkit.operators.joins import broadcast_small
 from panelkit.plans.admissions import ANY_SUBSTANCE, DRUG_SUBSTANCE
 from panelkit.plans.arrests import STUDY_YEARS, state_list
 
@@ -33,6 +34,12 @@ ADMISSION_STREAM_SCHEMA = StructType([
     StructField("received_at", TimestampType()),
 ])
 VERSION_COLUMN = "batch_id"
+# State store of the stream. The deduplication keeps every episode id seen, so
+# its state grows with the data; RocksDB keeps it on local disk with
+# checkpointed snapshots instead of in executor memory.
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+IN_MEMORY_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def running_counts(admissions: DataFrame, jurisdictions: DataFrame,
@@ -45,7 +52,7 @@ def running_counts(admissions: DataFrame, jurisdictions: DataFrame,
             .filter(F.col("admyr").between(*years) & F.col("alcdrug").isin(*ANY_SUBSTANCE)))
     states = state_list(jurisdictions).select(F.col("fips").alias("__fips"), F.col("juris_name").alias("state"))
     distinct = kept.dropDuplicates(["episode_id"])
-    placed = distinct.join(F.broadcast(states), F.col("stfips").cast("int") == F.col("__fips"), "inner")
+    placed = distinct.join(broadcast_small(states), F.col("stfips").cast("int") == F.col("__fips"), "inner")
     return (placed.groupBy("state", F.col("admyr").cast("int").alias("year"))
             .agg(F.count(F.lit(1)).alias("all_count"),
                  F.sum(F.when(F.col("alcdrug").isin(*DRUG_SUBSTANCE), 1).otherwise(0)).alias("drug_count")))
@@ -83,6 +90,7 @@ def _upsert_into(output: str):
             base = None
         table = fresh if base is None else base.join(fresh.select("state", "year"), ["state", "year"],
                                                      "left_anti").unionByName(fresh)
+        # One file per version: the table has one row per state and year.
         (table.repartition(1).write.mode("overwrite")
          .parquet(f"{output}/{VERSION_COLUMN}={batch_id}"))
     return upsert
@@ -99,8 +107,11 @@ def start_episode_counts(spark: SparkSession, source: str, jurisdictions: DataFr
     ``checkpoint`` holds the stream's offsets and its deduplication and
     aggregation state; restarting with the same folder resumes where it
     stopped. With ``available_now`` the query processes what is present and
-    stops.
+    stops. Unless the session names a state store, the RocksDB store is used,
+    because the deduplication state holds every episode id.
     """
+    if spark.conf.get(STATE_STORE_SETTING, IN_MEMORY_STATE_STORE) == IN_MEMORY_STATE_STORE:
+        spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
     stream = (spark.readStream.schema(ADMISSION_STREAM_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch).parquet(source))
     counts = running_counts(stream, jurisdictions)

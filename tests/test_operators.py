@@ -15,7 +15,8 @@ from panelkit.functions.text import normalize_name, strip_footnotes
 from panelkit.models import features as feat
 from panelkit.models import linear
 from panelkit.operators import aggregates as agg
-from panelkit.operators.filters import drop_members, exclude_by_rules
+from panelkit.operators.columns import conform_columns, dummies, flatten_lookup, group_dummies, interactions
+from panelkit.operators.filters import drop_members, exclude_by_rules, filter_records
 from panelkit.operators.joins import asof_prior, assert_unique
 from panelkit.operators.ordering import arg_max, top_k
 from panelkit.operators.windows import signed_streak
@@ -245,3 +246,40 @@ def test_linear_cv_equals_separate_fits(spark):
         r2 = 1 - ((y - pred) ** 2).sum() / ((y - y.mean()) ** 2).sum()
         assert math.isclose(metrics[f]["r2"], r2, rel_tol=1e-9)
     assert metrics[-1]["rows"] == 60
+
+
+def test_conform_columns_swaps_names_and_skips_absent(spark):
+    df = spark.createDataFrame([(1, 2, 3)], "a int, b int, c int")
+    out = conform_columns(df, {"a": "b", "b": "a", "missing": "x"}, keep=["c"])
+    assert out.columns == ["c", "b", "a"]
+    assert tuple(out.first()) == (3, 1, 2)
+    with pytest.raises(Exception):
+        conform_columns(df, {"missing": "x"}, ignore_missing=False).collect()
+
+
+def test_dummies_group_dummies_and_interactions(spark):
+    df = spark.createDataFrame([("West", 2.0), ("South", 3.0), (None, 4.0), ("Mars", 5.0)], "region string, x double")
+    d = dummies(df, "region", ["West", "South"]).collect()
+    assert [(r["region_West"], r["region_South"]) for r in d] == [(1.0, 0.0), (0.0, 1.0), (0.0, 0.0), (0.0, 0.0)]
+    g = group_dummies(df, "region", {"west": ["West"], "sun": ["South", "Mars"]}, base="other").collect()
+    assert [(r["west"], r["sun"], r["other"]) for r in g] == [(1.0, 0.0, 0.0), (0.0, 1.0, 0.0), (0.0, 0.0, 1.0),
+                                                             (0.0, 1.0, 0.0)]
+    p = interactions(group_dummies(df, "region", {"west": ["West"]}), [("x", "west")]).collect()
+    assert [r["x*west"] for r in p] == [2.0, 0.0, 0.0, 0.0]
+
+
+def test_flatten_lookup_nested_maps_and_struct_lists(spark):
+    df = spark.createDataFrame([("t", {"Ohio": {2015: 1.0, 2016: None}, "Iowa": {}})],
+                               "src string, m map<string, map<int, double>>")
+    rows = sorted(tuple(r) for r in flatten_lookup(df, "m", ("state", "year", "value")).collect())
+    assert rows == [("t", "Ohio", 2015, 1.0), ("t", "Ohio", 2016, None)]
+    lst = spark.createDataFrame([(1, [(2015, "a"), (2016, "b")]), (2, [])],
+                                "id int, facts array<struct<year:int, label:string>>")
+    assert sorted(tuple(r) for r in flatten_lookup(lst, "facts").collect()) == [(1, 2015, "a"), (1, 2016, "b")]
+
+
+def test_filter_records_keeps_type_and_codes(spark):
+    df = spark.createDataFrame([("3", "18"), ("3", "19"), ("1", "18"), (None, "180"), ("3", None)],
+                               "record_type string, offence string")
+    got = filter_records(df, "3", ["18", "180"], code_col="offence").collect()
+    assert [tuple(r) for r in got] == [("3", "18")]
