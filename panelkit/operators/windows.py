@@ -6,11 +6,43 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def fill_down(df: DataFrame, col: str, partition: list[str], order: list[str], out: str | None = None) -> DataFrame:
-    """Carry the latest non-null ``col`` down the ordered rows of each partition."""
-    w = (Window.partitionBy(*partition).orderBy(*order)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return df.withColumn(out or col, F.last(F.col(col), ignorenulls=True).over(w))
+def fill_down(df: DataFrame, col: str, partition: list[str], order: list[str], out: str | None = None,
+              block_rows: int | None = None) -> DataFrame:
+    """Carry the latest non-null ``col`` down the ordered rows of each partition.
+
+    A plain window sends each partition to one task. With ``block_rows`` (and
+    a single integer ``order`` column) the rows are cut into blocks of that
+    many order values: each block is filled on its own, and the label carried
+    into a block comes from a table with one row per block, so no task holds
+    more than a block however large one partition grows.
+    """
+    out = out or col
+    if block_rows is None:
+        w = (Window.partitionBy(*partition).orderBy(*order)
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return df.withColumn(out, F.last(F.col(col), ignorenulls=True).over(w))
+    (pos,) = order
+    blocked = df.withColumn("__blk", F.floor(F.col(pos) / F.lit(block_rows)))
+    keys = [*partition, "__blk"]
+    last_in_block = (blocked.filter(F.col(col).isNotNull()).groupBy(*keys)
+                     .agg(F.max_by(F.col(col), F.col(pos)).alias("__last")))
+    carried = (_left_join_null_safe(blocked.select(*keys).distinct(), last_in_block, keys)
+               .withColumn("__carry", F.last("__last", ignorenulls=True).over(
+                   Window.partitionBy(*partition).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)))
+               .select(*keys, "__carry"))
+    inside = Window.partitionBy(*keys).orderBy(pos).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = blocked.withColumn("__own", F.last(F.col(col), ignorenulls=True).over(inside))
+    return (_left_join_null_safe(filled, carried, keys)
+            .withColumn(out, F.coalesce("__own", "__carry"))
+            .drop("__blk", "__own", "__carry"))
+
+
+def _left_join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join on ``keys`` where null keys match each other, as a window partition groups them."""
+    renamed = right.select(*[F.col(k).alias(f"__r{i}") for i, k in enumerate(keys)],
+                           *[c for c in right.columns if c not in keys])
+    cond = [F.col(k).eqNullSafe(F.col(f"__r{i}")) for i, k in enumerate(keys)]
+    return left.join(renamed, cond, "left").drop(*[f"__r{i}" for i in range(len(keys))])
 
 
 def signed_streak(df: DataFrame, flag: str, entity: str, period: str, seed: str | None = None,

@@ -19,7 +19,7 @@ from panelkit.operators.columns import conform_columns, dummies, flatten_lookup,
 from panelkit.operators.filters import drop_members, exclude_by_rules, filter_records
 from panelkit.operators.joins import asof_prior, assert_unique
 from panelkit.operators.ordering import arg_max, top_k
-from panelkit.operators.windows import signed_streak
+from panelkit.operators.windows import fill_down, signed_streak
 from panelkit.sources.fixed_width import parse_agency_lines
 from panelkit.sources.payloads import json_header_table, json_measure, json_unwrap
 
@@ -283,3 +283,18 @@ def test_filter_records_keeps_type_and_codes(spark):
                                "record_type string, offence string")
     got = filter_records(df, "3", ["18", "180"], code_col="offence").collect()
     assert [tuple(r) for r in got] == [("3", "18")]
+
+
+@pytest.mark.parametrize("block_rows", [1, 3, 50])
+def test_blocked_fill_down_equals_the_plain_window(spark, block_rows):
+    rng = random.Random(block_rows)
+    rows = []
+    for sheet in ("a", "b", "c"):
+        for pos in rng.sample(range(1, 120), 40):
+            rows.append((sheet, pos, rng.choice([None, None, None, f"L{pos}"])))
+    rows += [(None, 5, "orphan"), (None, 9, None), (None, 70, None)]
+    df = spark.createDataFrame(rows, "sheet string, pos int, label string")
+    plain = fill_down(df, "label", ["sheet"], ["pos"], out="section")
+    blocked = fill_down(df, "label", ["sheet"], ["pos"], out="section", block_rows=block_rows)
+    assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, blocked.collect()), key=str)
+    assert blocked.columns == plain.columns
