@@ -43,7 +43,7 @@ def write_and_read(df: DataFrame, name: str, fmt: str = "parquet", partition_by:
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.save(path)
-    out = spark.read.format(fmt).load(path)
+    out = spark.read.format(fmt).schema(df.schema).load(path)
     if partition_by:
         out = out.select(*df.columns)
     return out
