@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import (bpe, decontamination, language, licenses, merkle, secrets, sharding, simhash)
+from panelkit.llm import (bpe, decontamination, language, licenses, merkle, secrets, sharding, simhash,
+                           substring_dedup)
 from panelkit.sources.tables import read_table
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -100,3 +101,17 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(documents(spark, root), shingle_words=3, max_distance=2)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages of 50 words that an earlier document holds."""
+    return substring_dedup.remove_repeats(documents(spark, root), substring_dedup.WORDS, substring_dedup.keep_words,
+                                          digest=True).select(
+        "doc_id", F.col("n_units").alias("n_words"), "n_removed", F.lower(F.hex("kept")).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the strings of 50 bytes that an earlier document holds."""
+    return substring_dedup.remove_repeats(documents(spark, root), substring_dedup.BYTES, substring_dedup.keep_bytes,
+                                          digest=True).select(
+        "doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.lower(F.hex("kept")).alias("kept_sha256"))
