@@ -83,11 +83,12 @@ def scanner(phrases: Sequence[Notice] = PHRASES, notices: Sequence[Notice] = NOT
         line = b" %b " % b" ".join(words)
         found = []
         for notice, phrase in exact:
+            first, counted = -1, 0
             for at in places(line, phrase):
-                first = line.count(b" ", 0, at + 1) - 1
+                first, counted = first + line.count(b" ", counted, at + 1), at + 1
                 found.append((notice.label, first, first + notice.words.count(" "), 0, True, 1.0))
         for notice, parts, pattern in fuzzy:
-            reach, seen = len(notice.words) + notice.edits, 0
+            reach, seen, first, counted = len(notice.words) + notice.edits, 0, -1, 0
             starts = sorted({max(0, at - offset - notice.edits) for offset, part in parts for at in places(line, part)})
             for start in starts:
                 end = start + reach + notice.edits + 2
@@ -95,7 +96,7 @@ def scanner(phrases: Sequence[Notice] = PHRASES, notices: Sequence[Notice] = NOT
                     continue
                 m = pattern.search(line, max(start, seen), end)
                 if m and digits(m[0]) == digits(notice.words.encode()):
-                    first = line.count(b" ", 0, m.start()) - 1
+                    first, counted = first + line.count(b" ", counted, m.start()), m.start()
                     edits = sum(m.fuzzy_counts)
                     found.append((notice.label, first, first + m[0].strip().count(b" "), edits, False,
                                   1.0 - edits / len(notice.words)))

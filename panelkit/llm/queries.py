@@ -105,13 +105,11 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the passages of 50 words that an earlier document holds."""
-    return substring_dedup.remove_repeats(documents(spark, root), substring_dedup.WORDS, substring_dedup.keep_words,
-                                          digest=True).select(
+    return substring_dedup.remove_repeated_passages(documents(spark, root), digest=True).select(
         "doc_id", F.col("n_units").alias("n_words"), "n_removed", F.lower(F.hex("kept")).alias("kept_sha256"))
 
 
 def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the strings of 50 bytes that an earlier document holds."""
-    return substring_dedup.remove_repeats(documents(spark, root), substring_dedup.BYTES, substring_dedup.keep_bytes,
-                                          digest=True).select(
+    return substring_dedup.remove_repeated_strings(documents(spark, root), digest=True).select(
         "doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.lower(F.hex("kept")).alias("kept_sha256"))

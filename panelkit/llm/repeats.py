@@ -158,7 +158,7 @@ def _candidates(units: Units, sketch, schema: pa.Schema):
         bits = sketch.value
         for batch in batches:
             rows, starts, hashes, n = [], [], [], 0
-            for i, text in enumerate(batch.column(1).cast(pa.binary())):
+            for i, text in enumerate(batch.column(2).cast(pa.binary())):
                 cut = units.cut(text.as_py() or b"")
                 anchor = anchors(cut, units.gram, units.window)
                 first = heads(anchor)
@@ -171,7 +171,7 @@ def _candidates(units: Units, sketch, schema: pa.Schema):
                     starts.append(at)
                     hashes.append(run_hashes(cut, units.window)[at].view(np.int64))
                     n += len(at)
-                if rows and (n >= CHUNK or i == len(batch) - 1):
+                if n >= CHUNK:
                     yield _rows(batch, rows, starts, hashes, schema)
                     rows, starts, hashes, n = [], [], [], 0
             if rows:
@@ -181,30 +181,34 @@ def _candidates(units: Units, sketch, schema: pa.Schema):
 
 
 def _rows(batch, rows, starts, hashes, schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(np.concatenate(rows))),
+    row = pa.array(np.concatenate(rows))
+    return pa.RecordBatch.from_arrays([batch.column(0).take(row), batch.column(1).take(row),
                                        pa.array(np.concatenate(starts), pa.int32()),
                                        pa.array(np.concatenate(hashes), pa.int64())], schema=schema)
 
 
 def repeated_windows(docs: DataFrame, units: Units) -> DataFrame:
-    """``doc_id, starts``: where windows begin that also begin in a document with a smaller id.
+    """``doc_id, copy, spans``: where windows begin that also begin in a document with a smaller id.
 
-    Only documents with such windows have a row. Null texts have no windows,
-    and rows with a null id neither lose windows nor count as earlier ones.
+    ``docs`` has ``doc_id``, ``copy`` (a checksum that tells rows with the same
+    id apart) and ``text``. A span holds the first start and the one after the
+    last. Only documents with such windows have a row. Null texts have no
+    windows, and rows with a null id neither lose windows nor count as earlier.
     """
-    docs = docs.select("doc_id", "text").filter(F.col("doc_id").isNotNull())
+    docs = docs.select("doc_id", "copy", "text").filter(F.col("doc_id").isNotNull())
     sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, units))
-    schema = StructType([docs.schema["doc_id"], StructField("start", IntegerType()), StructField("window", LongType())])
+    schema = StructType([docs.schema["doc_id"], docs.schema["copy"], StructField("start", IntegerType()),
+                         StructField("window", LongType())])
     windows = docs.mapInArrow(_candidates(units, sketch, to_arrow_schema(schema)), schema)
     shared = (windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
               .filter(F.col("first") < F.col("last")).select("window", "first"))
-    return (windows.join(shared, "window").filter(F.col("first") < F.col("doc_id"))
-            .groupBy("doc_id").agg(F.collect_set("start").alias("starts")))
+    return (windows.join(shared, "window").filter(F.col("first") < F.col("doc_id")).groupBy("doc_id", "copy")
+            .agg(F.collect_list(F.struct("start", (F.col("start") + 1).alias("stop"))).alias("spans")))
 
 
-def covered(starts, n: int, window: int) -> np.ndarray:
-    """Which of ``n`` units lie in a window that begins at one of ``starts``."""
+def covered(starts: np.ndarray, stops: np.ndarray, n: int, window: int) -> np.ndarray:
+    """Which of ``n`` units lie in a window that begins at one of ``starts`` or after it, before its ``stops``."""
     change = np.zeros(n + 1, np.int64)
-    np.add.at(change, np.asarray(starts, np.int64), 1)
-    np.add.at(change, np.asarray(starts, np.int64) + window, -1)
+    np.add.at(change, starts, 1)
+    np.add.at(change, stops + (window - 1), -1)
     return np.cumsum(change)[:n] > 0

@@ -23,8 +23,9 @@ ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=
                         re.ASCII | re.IGNORECASE)
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX_RUN = re.compile(r"[0-9a-f]{24,}")
-SIGNED_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-PEM_BODY = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s*([A-Za-z0-9+/=\s]+?)\s*-----END")
+# Starts only where a run starts, and never gives characters back, so that long runs are read once.
+SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*")
+PEM_BODY = re.compile(r"PRIVATE KEY-----\s*+([A-Za-z0-9+/=\s]++)-----END")
 ENCODED_RUN = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
 LONG_HEX = re.compile(r"(?:[0-9a-f]{2}){24,}|(?:[0-9A-F]{2}){24,}")
 # Kinds in the order in which spans with the same start are listed.
@@ -91,8 +92,8 @@ def confirmed_keys(text: str) -> Iterator[tuple[int, int]]:
     last = 0
     for m in PEM_BODY.finditer(text) if "PRIVATE KEY-----" in text else ():
         if is_private_key(from_base64(m[1])):
-            last = m.end(1)
-            yield m.span(1)
+            last = m.start(1) + len(m[1].rstrip())
+            yield m.start(1), last
     for m in ENCODED_RUN.finditer(text):
         # DER sequences and OpenSSH keys start with these characters in base64.
         if m.start() >= last and m[0][0] in "Mb" and is_private_key(from_base64(m[0])):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import compress
 
 import numpy as np
@@ -11,27 +11,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.llm.repeats import Units, byte_units, covered, repeated_windows, word_units
+from panelkit.llm import run_length_index
+from panelkit.llm.repeats import Units, covered, repeated_windows, word_units
+from panelkit.llm.run_length_index import shared_strings
 
 WORDS = Units(word_units, gram=8, window=50)
-BYTES = Units(byte_units, gram=16, window=50)
 
 
-def keep_words(text: bytes, starts: list[int] | None, window: int) -> tuple[int, int, int, bytes]:
+def keep_words(text: bytes, gone) -> tuple[int, int, int, bytes]:
     """Words, removed words, removed runs, and the kept words joined by one space."""
     words = text.split()
-    if not starts:
+    mask = gone(len(words))
+    if mask is None:
         return len(words), 0, 0, b" ".join(words)
-    gone = covered(starts, len(words), window)
-    return len(words), int(gone.sum()), runs(gone), b" ".join(compress(words, (~gone).tolist()))
+    return len(words), int(mask.sum()), runs(mask), b" ".join(compress(words, (~mask).tolist()))
 
 
-def keep_bytes(text: bytes, starts: list[int] | None, window: int) -> tuple[int, int, int, bytes]:
+def keep_bytes(text: bytes, gone) -> tuple[int, int, int, bytes]:
     """Bytes, removed bytes, removed runs, and the kept bytes."""
-    if not starts:
+    mask = gone(len(text))
+    if mask is None:
         return len(text), 0, 0, text
-    gone = covered(starts, len(text), window)
-    return len(text), int(gone.sum()), runs(gone), np.frombuffer(text, np.uint8)[~gone].tobytes()
+    return len(text), int(mask.sum()), runs(mask), np.frombuffer(text, np.uint8)[~mask].tobytes()
 
 
 def runs(gone: np.ndarray) -> int:
@@ -39,26 +40,43 @@ def runs(gone: np.ndarray) -> int:
     return int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
 
 
-def remove_repeats(docs: DataFrame, units: Units, keep, digest: bool = False) -> DataFrame:
-    """``doc_id, n_units, n_removed, n_spans, kept`` of every row of ``docs`` (``doc_id``, ``text``).
-
-    A unit goes if a window over it also begins in a document with a smaller
-    id; windows are judged on the input, not on what is left. ``kept`` is the
-    remaining text as bytes, or its SHA-256 with ``digest``. Null and empty
-    texts keep nothing; rows that repeat an id are judged alike.
-    """
-    window = units.window
+def without_spans(docs: DataFrame, find: Callable[[DataFrame], DataFrame], window: int, keep, digest: bool) -> DataFrame:
+    """``doc_id, n_units, n_removed, n_spans, kept`` of every row, once the windows that ``find`` reports are gone."""
 
     def apply(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, starts in batches:
+        for texts, spans in batches:
             rows = []
-            for text, at in zip(texts.cast(pa.binary()), starts):
-                n, removed, spans, left = keep(text.as_py() or b"", at.as_py(), window)
-                rows.append((n, removed, spans, hashlib.sha256(left).digest() if digest else left))
+            for text, found in zip(texts.cast(pa.binary()), spans):
+                def gone(n, found=found):
+                    if not found.is_valid:
+                        return None
+                    return covered(*(found.values.field(k).to_numpy() for k in ("start", "stop")), n, window)
+
+                n, removed, stretches, left = keep(text.as_py() or b"", gone)
+                rows.append((n, removed, stretches, hashlib.sha256(left).digest() if digest else left))
             yield pa.array(rows, type=result)
 
     apply.__annotations__ = {"batches": Iterator[tuple[pa.Array, pa.Array]], "return": Iterator[pa.Array]}
     result = pa.struct([("n_units", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
     judge = F.arrow_udf(apply, "n_units bigint, n_removed bigint, n_spans bigint, kept binary").asNondeterministic()
-    return (docs.select("doc_id", "text").join(repeated_windows(docs, units), "doc_id", "left")
-            .select("doc_id", judge("text", "starts").alias("r")).select("doc_id", "r.*"))
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("copy"))
+    return (docs.join(find(docs), ["doc_id", "copy"], "left")
+            .select("doc_id", judge("text", "spans").alias("r")).select("doc_id", "r.*"))
+
+
+def remove_repeated_passages(docs: DataFrame, digest: bool = False) -> DataFrame:
+    """Drop the words of every text that a passage of 50 words covers which an earlier document holds.
+
+    Returns ``doc_id, n_units, n_removed, n_spans, kept`` for every row of
+    ``docs`` (``doc_id``, ``text``). Earlier documents have a smaller id;
+    passages are judged on the input, not on what is left. ``kept`` is the
+    remaining text as bytes, or its SHA-256 with ``digest``. Null and empty
+    texts keep nothing, rows with a null id lose nothing, and rows that repeat
+    an id are judged each on its own text.
+    """
+    return without_spans(docs, lambda d: repeated_windows(d, WORDS), WORDS.window, keep_words, digest)
+
+
+def remove_repeated_strings(docs: DataFrame, digest: bool = False) -> DataFrame:
+    """As ``remove_repeated_passages``, for the bytes that shared strings of 50 bytes cover; ids are integers."""
+    return without_spans(docs, shared_strings, run_length_index.WINDOW, keep_bytes, digest)
