@@ -98,7 +98,7 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     clean = [prose(i, 60) for i in range(8)]
     # The password is made up for the test.
     texts = [*clean, clean[2], f"{prose(50, 9)} {item}", "password=abcdef123 " + prose(60, 50), None, "", "12 34"]
-    langs = ["en", "de"] * 7
+    langs = ["en", None] * 7
     docs = spark.createDataFrame([(i, t, langs[i], "web", len(t or "")) for i, t in enumerate(texts)],
                                  "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
