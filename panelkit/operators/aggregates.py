@@ -51,8 +51,9 @@ def group_sum(df: DataFrame, keys: Sequence[str], cols: Mapping[str, str] | Sequ
 
 
 def keep_last(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str]) -> DataFrame:
-    """The record with the largest ``order`` per key wins."""
-    return df.groupBy(*keys).agg(*[F.max_by(c, order).alias(c) for c in cols])
+    """The record with the largest ``order`` per key wins; on ties all columns come from one of the tied records."""
+    return df.groupBy(*keys).agg(F.max_by(F.struct(*cols), order).alias("last__")).select(
+        *keys, *[F.col("last__")[c].alias(c) for c in cols])
 
 
 def total_or_parts(df: DataFrame, keys: Sequence[str], code: str, value: str, order: str,

@@ -7,7 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.operators.joins import broadcast_small
 
 
 def filter_range(df: DataFrame, col: str, lo, hi) -> DataFrame:
@@ -29,7 +28,7 @@ def keep_members(df: DataFrame, col: str, members: Sequence | DataFrame,
     """
     if isinstance(members, DataFrame):
         other = members.select(F.col(member_col or members.columns[0]).alias("__member"))
-        other = broadcast_small(other.distinct())
+        other = other.distinct()
         return df.join(other, F.col(col) == F.col("__member"), "left_semi")
     return df.filter(F.col(col).isin(list(members)))
 
@@ -39,7 +38,7 @@ def drop_members(df: DataFrame, col: str, members: Sequence | DataFrame,
     """Deny-list: drop rows whose ``col`` is a member; null keys stay."""
     if isinstance(members, DataFrame):
         other = members.select(F.col(member_col or members.columns[0]).alias("__member"))
-        other = broadcast_small(other.distinct())
+        other = other.distinct()
         return df.join(other, F.col(col) == F.col("__member"), "left_anti")
     return df.filter(~F.coalesce(F.col(col).isin(list(members)), F.lit(False)))
 
@@ -71,7 +70,7 @@ def exclude_by_rules(df: DataFrame, rules: DataFrame | None, entity: str = "stat
     cond = ((F.col(entity) == F.col("__r_entity"))
             & (F.col("__r_from").isNull() | (p >= F.col("__r_from")))
             & (F.col("__r_to").isNull() | (p <= F.col("__r_to"))))
-    return df.join(broadcast_small(r), cond, "left_anti")
+    return df.join(r, cond, "left_anti")
 
 
 def nullify_where(df: DataFrame, col: str, cond: Column) -> DataFrame:

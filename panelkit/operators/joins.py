@@ -7,22 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Row bound below which a join side is broadcast. Code lists, rule tables and
-# per-entity lookups sit far below it; anything larger keeps the shuffle join.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger side is returned
-    unhinted, so Spark plans a shuffle join (and AQE may still convert it).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def assert_unique(df: DataFrame, keys: Sequence[str], name: str = "table") -> DataFrame:
     """``df`` with a check, inside the plan, that no key combination repeats.
 
@@ -123,9 +107,3 @@ def asof_prior(df: DataFrame, obs: DataFrame, key: str, time: str, value: str,
                .select("__k", "__t", F.coalesce("__prior", "__first").alias(out)))
     return (df.join(matched, (F.col(key) == F.col("__k")) & (F.col(time) == F.col("__t")), "left")
             .drop("__k", "__t"))
-
-
-def name_key(c: str | Column) -> Column:
-    """The form of a name used as a join key: stripped and word-capitalised."""
-    from panelkit.functions.text import normalize_name
-    return normalize_name(c)

@@ -31,26 +31,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs write intermediate and output tables below it so that every executor
     can read them back and lineage can be cut without machine-local storage.
-    When the setting is absent the session's warehouse folder is used, which a
-    cluster keeps on shared storage as well.
+    A local session may leave it unset and uses its warehouse folder; a cluster
+    must name the folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir") + "/_panelkit_scratch"
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder, or ``fallback`` when none is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        spark.sparkContext.setCheckpointDir(fallback)
-        root = fallback
-    return root.rstrip("/")
-
-
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run of job ``name`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/panelkit/{name}/{uuid.uuid4().hex}"

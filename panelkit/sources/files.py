@@ -8,25 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelkit.operators.joins import broadcast_small
 
 
 def scan_csv(spark: SparkSession, path: str | list[str], schema: StructType | str | None = None,
              na_values: tuple[str, ...] = ("", "NA", "N/A", "NaN", "null")) -> DataFrame:
     """Read headered CSV; a declared ``schema`` binds by position, otherwise types are inferred.
 
-    Empty fields and the usual NA tokens become null.
+    Empty fields and the usual missing-value tokens become null before types
+    are inferred, so a numeric column that holds ``NA`` stays numeric.
     """
     reader = spark.read.option("header", "true").option("mode", "PERMISSIVE")
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
-    df = reader.csv(path)
-    out = []
-    for name, dtype in df.dtypes:
-        c = F.col(f"`{name}`")
-        if dtype == "string":
-            c = F.when(~c.isin(list(na_values)), c)
-        out.append(c.alias(name))
-    return df.select(*out)
+    df = (reader.schema(schema) if schema is not None else reader).csv(path)
+    df = df.select(*[F.when(~F.col(f"`{name}`").isin(*na_values), F.col(f"`{name}`")).alias(name) if kind == "string"
+                     else F.col(f"`{name}`") for name, kind in df.dtypes])
+    return df if schema is not None or not df.columns else infer_types(df)
+
+
+def infer_types(df: DataFrame, types: tuple[str, ...] = ("bigint", "double", "boolean", "date", "timestamp")) -> DataFrame:
+    """Cast each text column to the first of ``types`` that fits all its values; a column without values stays text."""
+    names = [f"`{name}`" for name in df.columns]
+    fits = [F.every(F.col(n).isNull() | F.col(n).try_cast(t).isNotNull()).alias(f"{i}_{t}")
+            for i, n in enumerate(names) for t in types]
+    found = df.agg(*fits, *[F.count(n).alias(f"{i}_values") for i, n in enumerate(names)]).first()
+    kinds = [next((t for t in types if found[f"{i}_values"] and found[f"{i}_{t}"]), "string") for i in range(len(names))]
+    return df.select(*[F.col(n).cast(t).alias(name) for n, t, name in zip(names, kinds, df.columns)])
 
 
 def scan_csv_columns(spark: SparkSession, path: str | list[str], types: Mapping[str, str]) -> DataFrame:
@@ -45,13 +50,14 @@ def scan_manifest(spark: SparkSession, manifest: DataFrame, reader: Callable[[li
     """Read every file named in ``manifest`` in one scan and stamp its columns on the rows.
 
     ``reader`` receives the list of paths and must return a DataFrame carrying
-    ``_metadata.file_path``-derived column ``file_path``. The manifest is
-    small (one row per file) and broadcast after a size check.
+    a column ``file_path`` taken from ``_metadata.file_path``. Files are told
+    apart by their absolute path; scheme and host may be left out.
     """
     paths = [r[0] for r in manifest.select(path_col).distinct().collect()]
-    rows = reader(paths)
-    m = manifest.select(F.col(path_col).alias("__path"), *[F.col(c) for c in stamp if c in manifest.columns])
-    m = m.withColumn("__name", F.element_at(F.split("__path", "/"), -1))
-    joined = rows.withColumn("__name", F.element_at(F.split("file_path", "/"), -1)).join(
-        broadcast_small(m), "__name", "left")
-    return joined.drop("__name", "__path")
+
+    def plain(path):
+        return F.regexp_replace(F.regexp_replace(path, "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", ""), "/+", "/")
+
+    stamps = manifest.select(plain(F.col(path_col)).alias("path__"), *[c for c in stamp if c in manifest.columns])
+    read = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))  # the scan reports paths in URL form
+    return reader(paths).withColumn("path__", plain(read)).join(stamps, "path__", "left").drop("path__")

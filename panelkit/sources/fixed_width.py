@@ -61,7 +61,7 @@ def parse_agency_lines(lines: DataFrame, line_col: str = "line", min_length: int
     """
     raw = F.col(line_col)
     text = decode_latin1(raw)
-    name = F.nullif(F.trim(F.substring(text, AGENCY_NAME_START, 1 << 20)), F.lit(""))
+    name = F.nullif(F.trim(F.substr(text, F.lit(AGENCY_NAME_START))), F.lit(""))
     others = [c for c in lines.columns if c != line_col]
     return (lines.filter(F.octet_length(raw) >= min_length)
             .withColumn("__text", text)
@@ -76,21 +76,20 @@ def parse_agency_lines(lines: DataFrame, line_col: str = "line", min_length: int
 def scan_lines(spark: SparkSession, path: str | list[str], encoding: str = "ISO-8859-1") -> DataFrame:
     """Read text files as ``(file_path, line_no, text)`` rows decoded with ``encoding``.
 
-    ``line_no`` is the 1-based position in the file. Files are split across
-    tasks as usual; the order inside a file is recovered from the split start
-    and the row position within the split.
+    ``line_no`` is the 1-based position in the file, blank lines included. A
+    line's position within its split comes from the scan, and each split
+    starts where the counts of the earlier ones end, so no task holds a file.
     """
-    raw = (spark.read.format("csv")
-           .option("encoding", encoding).option("sep", "\u0000").option("quote", "\u0000")
-           .option("escape", "\u0000").option("ignoreLeadingWhiteSpace", "false")
-           .option("ignoreTrailingWhiteSpace", "false").option("mode", "PERMISSIVE")
-           .schema("text string").load(path)
+    raw = (spark.read.text(path)
            .select(F.col("_metadata.file_path").alias("file_path"),
-                   F.col("_metadata.file_block_start").alias("__block"),
-                   F.monotonically_increasing_id().alias("__pos"), "text"))
-    w = Window.partitionBy("file_path").orderBy("__block", "__pos")
-    return raw.select("file_path", F.row_number().over(w).alias("line_no"),
-                      F.coalesce(F.col("text"), F.lit("")).alias("text"))
+                   F.col("_metadata.file_block_start").alias("block__"),
+                   F.monotonically_increasing_id().alias("row__"),
+                   F.decode(F.col("value").cast("binary"), encoding).alias("text")))
+    splits = raw.groupBy("file_path", "block__").agg(F.min("row__").alias("first__"), F.count(F.lit(1)).alias("lines__"))
+    earlier = Window.partitionBy("file_path").orderBy("block__").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("before__", F.coalesce(F.sum("lines__").over(earlier), F.lit(0)))
+    return (raw.join(splits, ["file_path", "block__"])
+            .select("file_path", (F.col("before__") + F.col("row__") - F.col("first__") + 1).alias("line_no"), "text"))
 
 
 def scan_fixed_width(spark: SparkSession, path: str | list[str], layout: Mapping[str, tuple[int, int]],

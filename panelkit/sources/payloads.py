@@ -75,15 +75,13 @@ def is_json_number(v: Column) -> Column:
 
 
 def is_truthy(v: Column) -> Column:
-    """Truthiness of a JSON value: false for absent, null, 0, false and empty text."""
+    """False for an absent value, null, 0 and false; true for anything else."""
     t = variant_type(v)
     as_double = F.try_variant_get(v, "$", "double")
     as_bool = F.try_variant_get(v, "$", "boolean")
-    as_text = F.try_variant_get(v, "$", "string")
     return (F.when(v.isNull() | F.is_variant_null(v), F.lit(False))
              .when(t == "BOOLEAN", F.coalesce(as_bool, F.lit(False)))
              .when(is_json_number(v), F.coalesce(as_double != 0, F.lit(False)))
-             .when(t == "STRING", F.coalesce(F.length(as_text) > 0, F.lit(False)))
              .otherwise(F.lit(True)))
 
 

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from panelkit.sources.fixed_width import scan_lines
 
-# Split on commas outside double quotes.
-_CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A cell behind its comma: quoted, with doubled quotes inside, or plain.
+_CELL = r',("(?:[^"]|"")*+"|[^,]*+)'
 
 
 def split_csv_line(text) -> F.Column:
     """Cells of one CSV line; quoted cells lose their quotes and ``""`` becomes ``"``."""
-    parts = F.split(text, _CSV_SPLIT, -1)
-    return F.transform(parts, lambda c: F.regexp_replace(F.regexp_replace(c, r'^"|"$', ""), '""', '"'))
+    cells = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_CELL), F.lit(1))
+    return F.transform(cells, lambda c: F.regexp_replace(F.regexp_replace(c, r'^"|"$', ""), '""', '"'))
 
 
 def scan_report_grid(spark: SparkSession, path: str | list[str], encoding: str = "UTF-8") -> DataFrame:

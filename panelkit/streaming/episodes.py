@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (ByteType, LongType, ShortType, StructField, StructType, TimestampType)
 
-from panelkit.operators.joins import broadcast_small
 from panelkit.plans.admissions import ANY_SUBSTANCE, DRUG_SUBSTANCE
 from panelkit.plans.arrests import STUDY_YEARS, state_list
 
@@ -52,7 +51,7 @@ def running_counts(admissions: DataFrame, jurisdictions: DataFrame,
             .filter(F.col("admyr").between(*years) & F.col("alcdrug").isin(*ANY_SUBSTANCE)))
     states = state_list(jurisdictions).select(F.col("fips").alias("__fips"), F.col("juris_name").alias("state"))
     distinct = kept.dropDuplicates(["episode_id"])
-    placed = distinct.join(broadcast_small(states), F.col("stfips").cast("int") == F.col("__fips"), "inner")
+    placed = distinct.join(states, F.col("stfips").cast("int") == F.col("__fips"), "inner")
     return (placed.groupBy("state", F.col("admyr").cast("int").alias("year"))
             .agg(F.count(F.lit(1)).alias("all_count"),
                  F.sum(F.when(F.col("alcdrug").isin(*DRUG_SUBSTANCE), 1).otherwise(0)).alias("drug_count")))
@@ -80,7 +79,7 @@ def current_table(spark: SparkSession, output: str) -> DataFrame | None:
 def _upsert_into(output: str):
     def upsert(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        fresh = _as_output(changed)
+        fresh = _as_output(changed).persist()  # used twice below, and counting it again would repeat the whole batch
         stored = spark.read.parquet(output) if _has_versions(spark, output) else None
         if stored is not None:
             previous = stored.filter(F.col(VERSION_COLUMN) < batch_id)
@@ -91,8 +90,11 @@ def _upsert_into(output: str):
         table = fresh if base is None else base.join(fresh.select("state", "year"), ["state", "year"],
                                                      "left_anti").unionByName(fresh)
         # One file per version: the table has one row per state and year.
-        (table.repartition(1).write.mode("overwrite")
-         .parquet(f"{output}/{VERSION_COLUMN}={batch_id}"))
+        try:
+            (table.repartition(1).write.mode("overwrite")
+             .parquet(f"{output}/{VERSION_COLUMN}={batch_id}"))
+        finally:
+            fresh.unpersist()
     return upsert
 
 

@@ -30,27 +30,36 @@ def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     return cols, res.fetchall()
 
 
-def _norm(v, digits: int):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits) + 0.0
+def _plain(v):
+    """Lists as tuples and NumPy scalars as Python values."""
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
-    if hasattr(v, "item"):
-        return _norm(v.item(), digits)
-    return v
+        return tuple(map(_plain, v))
+    return v.item() if hasattr(v, "item") else v
 
 
-def normalized(rows, digits: int = 6) -> list[tuple]:
-    """Rows as sorted tuples with floats rounded, so order and float noise do not matter."""
-    out = [tuple(_norm(v, digits) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+def _same(a, b, tolerance: float) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y, tolerance) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return (math.isnan(a) and math.isnan(b)) or math.isclose(a, b, rel_tol=tolerance, abs_tol=1e-9)
+    return a == b
 
 
-def diff(spark_rows, sql_rows, digits: int = 6, limit: int = 5) -> list[str]:
-    """Up to ``limit`` rows present on one side only."""
-    a, b = normalized(spark_rows, digits), normalized(sql_rows, digits)
-    only_a = [r for r in a if r not in b]
-    only_b = [r for r in b if r not in a]
-    return [f"spark only: {r}" for r in only_a[:limit]] + [f"sql only: {r}" for r in only_b[:limit]]
+def diff(spark_rows, sql_rows, tolerance: float = 1e-6, limit: int = 5) -> list[str]:
+    """Up to ``limit`` rows of each side without a partner on the other; repeated rows need as many partners."""
+    def exact(row):
+        return tuple("" if isinstance(v, (float, tuple)) else v for v in row)
+
+    open_rows: dict[tuple, list[tuple]] = {}
+    for row in map(_plain, map(tuple, sql_rows)):
+        open_rows.setdefault(exact(row), []).append(row)
+    only_spark = []
+    for row in map(_plain, map(tuple, spark_rows)):
+        partners = open_rows.get(exact(row), [])
+        at = next((i for i, other in enumerate(partners) if _same(row, other, tolerance)), None)
+        if at is None:
+            only_spark.append(row)
+        else:
+            partners.pop(at)
+    only_sql = [row for rows in open_rows.values() for row in rows]
+    return [f"spark only: {r}" for r in only_spark[:limit]] + [f"sql only: {r}" for r in only_sql[:limit]]
