@@ -7,6 +7,8 @@ SQL functions, so the work stays inside the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,17 +19,23 @@ SECTION, PARAGRAPH, SENTENCE = "\n\n", "\n", "(?<=[.!?]) "
 ROOT_DIGITS, BRANCH_DIGITS, LEAF_DIGITS = 64, 12, 8
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out a single time, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _node(children: Column, mark: str, digits: int) -> Column:
     """A node from its children: the digest of their digests, and their printed branches behind its own."""
-    digest = F.sha2(F.array_join(F.transform(children, lambda c: c["digest"]), ""), 256)
-    return F.struct(digest.alias("digest"),
-                    F.concat(F.lit(mark), F.substring(digest, 1, digits),
-                             F.array_join(F.transform(children, lambda c: c["branch"]), "")).alias("branch"))
+    return _once(children, lambda nodes: _once(
+        F.sha2(F.array_join(F.transform(nodes, lambda c: c["digest"]), ""), 256),
+        lambda digest: F.struct(digest.alias("digest"), F.concat(
+            F.lit(mark), F.substring(digest, 1, digits),
+            F.array_join(F.transform(nodes, lambda c: c["branch"]), "")).alias("branch"))))
 
 
 def _leaf(sentence: Column) -> Column:
-    digest = F.sha2(sentence, 256)
-    return F.struct(digest.alias("digest"), F.concat(F.lit(","), F.substring(digest, 1, LEAF_DIGITS)).alias("branch"))
+    return _once(F.sha2(sentence, 256), lambda digest: F.struct(
+        digest.alias("digest"), F.concat(F.lit(","), F.substring(digest, 1, LEAF_DIGITS)).alias("branch")))
 
 
 def merkle_fingerprint(text: Column | str) -> Column:
