@@ -23,11 +23,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 BASE, SALTS = 0x9E3779B97F4A7C15, (0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
-# Sketch cells per row as a power of two, and the parts they are merged in. The merged sketch takes a bit a cell:
-# 32 MB for both rows. Its size is fixed; above some hundred million anchors it lets more single windows through.
-CELL_BITS, PART_BITS = 27, 4
+# Sketch cells per row as a power of two, and the parts they are merged in, so small that two bytes name a cell. The
+# merged sketch takes a bit a cell: 32 MB for both rows. Its size is fixed; above some hundred million anchors it lets
+# more single windows through.
+CELL_BITS, PART_BITS = 27, 11
 # Anchors sketched, and windows sent on, before a task hands over what it has.
 CHUNK = 1 << 20
+PART_CELLS = 1 << CELL_BITS - PART_BITS
 
 
 @dataclass(frozen=True)
@@ -92,11 +94,11 @@ def _sketch(units: Units):
     def flush(found: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         for row, cell in enumerate(cells(np.concatenate(found))):
             cell, count = np.unique(cell, return_counts=True)
-            edges = np.searchsorted(cell, np.arange((1 << PART_BITS) + 1, dtype=np.uint64) << np.uint64(CELL_BITS - PART_BITS))
-            for part, (a, b) in enumerate(zip(edges, edges[1:])):
-                at = (cell[a:b] & np.uint64((1 << CELL_BITS - PART_BITS) - 1)).astype("<u4")
-                yield pa.RecordBatch.from_pylist([{"part": row << PART_BITS | part, "cells": at.tobytes(),
-                                                   "again": at[count[a:b] > 1].tobytes()}], SKETCH)
+            part, at = cell >> np.uint64(CELL_BITS - PART_BITS), (cell & np.uint64(PART_CELLS - 1)).astype("<u2")
+            edges = [*heads(part).tolist(), len(part)]
+            yield pa.RecordBatch.from_pylist([{"part": row << PART_BITS | int(part[a]), "cells": at[a:b].tobytes(),
+                                               "again": at[a:b][count[a:b] > 1].tobytes()}
+                                              for a, b in zip(edges, edges[1:])], SKETCH)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, n = [], 0
@@ -124,22 +126,22 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     twice: dict[int, np.ndarray] = {}
     for batch in batches:
         for row in batch.to_pylist():
-            part, size = row["part"], 1 << CELL_BITS - PART_BITS
-            seen, again = once.setdefault(part, np.zeros(size, bool)), twice.setdefault(part, np.zeros(size, bool))
-            at = np.frombuffer(row["cells"], "<u4")
+            part = row["part"]
+            if part not in once:
+                once[part], twice[part] = np.zeros(PART_CELLS, bool), np.zeros(PART_CELLS, bool)
+            seen, again, at = once[part], twice[part], np.frombuffer(row["cells"], "<u2")
             again[at[seen[at]]] = True
-            again[np.frombuffer(row["again"], "<u4")] = True
+            again[np.frombuffer(row["again"], "<u2")] = True
             seen[at] = True
-    for part, again in twice.items():
-        yield pa.RecordBatch.from_pylist([{"part": part, "repeated": np.packbits(again, bitorder="little").tobytes()}],
-                                         MERGED)
+    yield pa.RecordBatch.from_pylist([{"part": part, "repeated": np.packbits(again, bitorder="little").tobytes()}
+                                      for part, again in twice.items()], MERGED)
 
 
 def repeated_cells(docs: DataFrame, units: Units) -> np.ndarray:
     """For each row of the sketch, a bit for every cell in which two or more anchors were counted."""
     parts = (docs.select("text").mapInArrow(_sketch(units), "part int, cells binary, again binary")
-             .repartition(len(SALTS) << PART_BITS, "part").mapInArrow(_merge, "part int, repeated binary"))
-    out = np.zeros((len(SALTS) << PART_BITS, 1 << CELL_BITS - PART_BITS - 3), np.uint8)
+             .repartition("part").mapInArrow(_merge, "part int, repeated binary"))
+    out = np.zeros((len(SALTS) << PART_BITS, PART_CELLS // 8), np.uint8)
     for row in parts.collect():
         out[row.part] = np.frombuffer(row.repeated, np.uint8)
     return out.reshape(len(SALTS), -1)

@@ -18,17 +18,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from panelkit.llm.repeats import Units, anchors, byte_units, heads, repeated_cells, seems_repeated
+from panelkit.llm.repeats import CHUNK, Units, anchors, byte_units, heads, repeated_cells, seems_repeated
 from panelkit.sources.sinks import write_and_read
 
 WINDOW = 50
 UNITS = Units(byte_units, gram=24, window=WINDOW)
 # Windows in a piece at most: one anchor cannot reach over more, except in periodic text, which is cut.
 REACH = WINDOW - UNITS.gram + 1
-# Pieces in one index, and of one anchor; the windows of an anchor with more are compared by a plain grouping.
+# Distinct pieces in one index, and of one anchor; the windows of an anchor with more are compared by a plain grouping.
 BLOCK, CROWDED = 8_000, 10_000
 
 
@@ -158,86 +160,141 @@ def earliest_holders(pieces: list[bytes], holders: np.ndarray) -> np.ndarray:
     return out
 
 
-PIECE = "doc_id bigint, copy bigint, start int, anchor bigint, piece binary"
-FOUND = "anchor bigint, digest bigint, start int, stop int, first bigint"
+PIECES = pa.schema([("anchor", pa.int64()), ("piece", pa.binary()), ("first", pa.int64()), ("last", pa.int64())])
+PLACES = pa.schema([("doc_id", pa.int64()), ("copy", pa.int64()), ("at", pa.int32()), ("anchor", pa.int64()),
+                    ("digest", pa.int64())])
+# ``window`` is set where one task could not compare all pieces of an anchor; ``first`` and ``last`` are the piece's then.
+FOUND = pa.schema([("anchor", pa.int64()), ("digest", pa.int64()), ("start", pa.int32()), ("stop", pa.int32()),
+                   ("first", pa.int64()), ("last", pa.int64()), ("window", pa.binary())])
+NOBODY = np.iinfo(np.int64).max
 
 
-def _cut(sketch):
-    """Partition function: documents to their pieces around anchors that the sketch takes for repeated."""
+def cut_points(text: bytes, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and anchor of every piece of a text whose anchor the sketch takes for repeated."""
+    anchor = anchors(UNITS.cut(text), UNITS.gram, WINDOW)
+    first = heads(anchor)
+    if not len(first):
+        return first, first, anchor
+    size = np.diff(np.append(first, len(anchor)))
+    chosen = seems_repeated(anchor[first], bits)
+    first, size = first[chosen], size[chosen]
+    parts = -(-size // REACH)
+    part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    start = np.repeat(first, parts) + part * REACH
+    stop = np.minimum(start + REACH, np.repeat(first + size, parts)) + WINDOW - 1
+    return start, stop, anchor[start].view(np.int64)
+
+
+def digests(pieces: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, pieces), np.uint64, len(pieces)).view(np.int64)
+
+
+def _pieces(sketch):
+    """Partition function: documents to their distinct pieces, each with its smallest and largest holder.
+
+    A piece that many documents of a task hold leaves the task once for every
+    ``CHUNK`` pieces, so a passage found everywhere does not crowd the shuffle.
+    """
+
+    def flush(held: dict) -> pa.RecordBatch:
+        anchor, first, last = zip(*held.values())
+        return pa.RecordBatch.from_arrays([pa.array(anchor, pa.int64()), pa.array(held, pa.binary()),
+                                           pa.array(first, pa.int64()), pa.array(last, pa.int64())], schema=PIECES)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, held = sketch.value, {}
+        for batch in batches:
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(2).cast(pa.binary())):
+                text = text.as_py() or b""
+                for start, stop, anchor in zip(*(x.tolist() for x in cut_points(text, bits))):
+                    piece = text[start:stop]
+                    _, first, last = held.get(piece, (anchor, doc_id, doc_id))
+                    held[piece] = anchor, min(first, doc_id), max(last, doc_id)
+                if len(held) >= CHUNK:
+                    yield flush(held)
+                    held = {}
+        if held:
+            yield flush(held)
+
+    return run
+
+
+def _places(sketch):
+    """Partition function: documents to where their pieces start, each piece as its checksum."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = sketch.value
         for batch in batches:
-            for i, value in enumerate(batch.column(2).cast(pa.binary())):
-                text = value.as_py() or b""
-                anchor = anchors(UNITS.cut(text), UNITS.gram, WINDOW)
-                first = heads(anchor)
-                first = first[seems_repeated(anchor[first], bits)] if len(first) else first
-                if not len(first):
-                    continue
-                ends = np.append(heads(anchor), len(anchor))
-                size = ends[np.searchsorted(ends, first, "right")] - first
-                parts = -(-size // REACH)
-                part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-                start = np.repeat(first, parts) + part * REACH
-                stop = np.minimum(start + REACH, np.repeat(first + size, parts)) + WINDOW - 1
-                row = pa.array(np.full(len(start), i))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(row), batch.column(1).take(row), pa.array(start, pa.int32()),
-                     pa.array(anchor[start].view(np.int64)),
-                     pa.array([text[a:b] for a, b in zip(start.tolist(), stop.tolist())], pa.binary())],
-                    names=["doc_id", "copy", "start", "anchor", "piece"])
+            for i, text in enumerate(batch.column(2).cast(pa.binary())):
+                text = text.as_py() or b""
+                start, stop, anchor = cut_points(text, sketch.value)
+                if len(start):
+                    row = pa.array(np.full(len(start), i))
+                    digest = digests([text[a:b] for a, b in zip(start.tolist(), stop.tolist())])
+                    yield pa.RecordBatch.from_arrays([batch.column(0).take(row), batch.column(1).take(row),
+                                                      pa.array(start, pa.int32()), pa.array(anchor), pa.array(digest)],
+                                                     schema=PLACES)
 
     return run
 
 
-def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def held_earlier(block: pa.Table) -> pa.RecordBatch:
+    """The windows in a block of whole anchors that a document before the last holder of their piece holds."""
+    anchor, first, last = (block[c].to_numpy() for c in ("anchor", "first", "last"))
+    begins = heads(anchor)
+    sizes = np.diff(np.append(begins, len(anchor)))
+    at = np.flatnonzero(np.repeat(np.minimum.reduceat(first, begins) < np.maximum.reduceat(last, begins), sizes))
+    if not len(at):
+        return pa.RecordBatch.from_pylist([], FOUND)
+    pieces = block["piece"].take(pa.array(at)).to_pylist()
+    least = earliest_holders(pieces, first[at])
+    least[least >= last[at][:, None]] = NOBODY
+    edge = np.full((len(at), 1), NOBODY)
+    padded = np.hstack((edge, least, edge))
+    piece, start = np.nonzero(np.diff(padded, axis=1))
+    stop = np.append(start[1:], 0)
+    real = padded[piece, start + 1] < NOBODY
+    piece, start, stop = piece[real], start[real], stop[real]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(anchor[at][piece]), pa.array(digests(pieces)[piece]), pa.array(start, pa.int32()),
+         pa.array(stop, pa.int32()), pa.array(least[piece, start]), pa.array(last[at][piece]),
+         pa.nulls(len(piece), pa.binary())], schema=FOUND)
+
+
+def single_windows(block: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Every window of the pieces in ``block``, to be compared by a grouping."""
+    for batch in block.to_batches(max_chunksize=BLOCK):
+        digest = digests(batch["piece"].to_pylist()).tolist()
+        yield pa.RecordBatch.from_pylist(
+            [{"anchor": r["anchor"], "digest": d, "start": i, "stop": i + 1, "first": r["first"], "last": r["last"],
+              "window": r["piece"][i:i + WINDOW]}
+             for r, d in zip(batch.to_pylist(), digest) for i in range(len(r["piece"]) - WINDOW + 1)], FOUND)
+
+
+def _search(crowded: int):
     """Partition function: pieces sorted by anchor to the windows in them that an earlier document holds."""
 
-    def found(block: pa.Table) -> pa.RecordBatch:
-        anchor, digest, first, last = (block[c].to_numpy() for c in ("anchor", "digest", "first", "last"))
-        begins = heads(anchor)
-        sizes = np.diff(np.append(begins, len(anchor)))
-        shared = np.repeat(np.minimum.reduceat(first, begins) < np.maximum.reduceat(last, begins), sizes)
-        at = np.flatnonzero(shared)
-        if not len(at):
-            return pa.RecordBatch.from_pylist([], schema)
-        least = earliest_holders(block["piece"].take(pa.array(at)).to_pylist(), first[at])
-        least[least >= last[at][:, None]] = np.iinfo(np.int64).max
-        edge = np.full((len(at), 1), np.iinfo(np.int64).max)
-        change = np.diff(np.hstack((edge, least, edge)), axis=1) != 0
-        piece, start = np.nonzero(change)
-        stop = np.append(start[1:], 0)
-        real = least[piece, np.minimum(start, least.shape[1] - 1)] < np.iinfo(np.int64).max
-        real &= start < least.shape[1]
-        piece, start, stop = piece[real], start[real], stop[real]
-        return pa.RecordBatch.from_arrays([pa.array(anchor[at][piece]), pa.array(digest[at][piece]),
-                                           pa.array(start, pa.int32()), pa.array(stop, pa.int32()),
-                                           pa.array(least[piece, start])], schema=schema)
-
-    schema = pa.schema([("anchor", pa.int64()), ("digest", pa.int64()), ("start", pa.int32()), ("stop", pa.int32()),
-                        ("first", pa.int64())])
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= BLOCK:
-            block = pa.Table.from_batches(held)
-            begin = int(heads(block["anchor"].to_numpy())[-1])  # the last anchor may go on in the next batch
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, crowd = PIECES.empty_table(), None
+        for batch in batches:
+            held = pa.concat_tables([held, pa.Table.from_batches([batch]).cast(PIECES)])
+            if crowd is not None:  # the rest of an anchor that has overflowed
+                rest = int(np.searchsorted(held["anchor"].to_numpy(), crowd, "right"))
+                yield from single_windows(held.slice(0, rest))
+                held = held.slice(rest)
+            if len(held) < min(BLOCK, crowded):
+                continue
+            begin = int(heads(held["anchor"].to_numpy())[-1])  # the last anchor may go on in the next batch
             if begin:
-                yield found(block.slice(0, begin))
-            held = block.slice(begin).combine_chunks().to_batches()
-    if sum(map(len, held)):
-        yield found(pa.Table.from_batches(held))
+                yield held_earlier(held.slice(0, begin))
+            held = held.slice(begin).combine_chunks()
+            if len(held) >= crowded:
+                crowd = held["anchor"][0].as_py()
+                yield from single_windows(held)
+                held = PIECES.empty_table()
+        if len(held):
+            yield held_earlier(held)
 
-
-def _in_crowds(texts: DataFrame) -> DataFrame:
-    """As ``_search``, for anchors with so many pieces that one task should not hold them: group every window."""
-    windows = texts.select("anchor", "digest", "first", "last", F.posexplode(F.transform(
-        F.sequence(F.lit(1), F.octet_length("piece") - (WINDOW - 1)), lambda i: F.substring("piece", i, F.lit(WINDOW)))))
-    least = windows.groupBy("col").agg(F.min("first").alias("least"))
-    return (windows.join(least, "col").filter(F.col("least") < F.col("last"))
-            .select("anchor", "digest", F.col("pos").alias("start"), (F.col("pos") + 1).alias("stop"),
-                    F.col("least").alias("first")))
+    return run
 
 
 def shared_strings(docs: DataFrame) -> DataFrame:
@@ -247,19 +304,17 @@ def shared_strings(docs: DataFrame) -> DataFrame:
     with the same id apart) and ``text``. A span holds the first start and the
     one after the last. Documents without such strings have no row.
     """
-    docs = docs.select("doc_id", "copy", "text").filter(F.col("doc_id").isNotNull())
+    docs = docs.select(F.col("doc_id").cast("long"), "copy", "text").filter(F.col("doc_id").isNotNull())
     sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, UNITS))
-    pieces = write_and_read(docs.mapInArrow(_cut(sketch), PIECE), "text_pieces")
-    texts = write_and_read(pieces.groupBy("anchor", "piece").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                           .withColumn("digest", F.xxhash64("piece")), "distinct_pieces")
-    crowds = write_and_read(texts.groupBy("anchor").count().filter(F.col("count") > CROWDED).select("anchor"), "crowded_anchors")
-    crowded = not crowds.isEmpty()
-    usual = texts.join(crowds, "anchor", "left_anti") if crowded else texts
-    found = (usual.select("anchor", "digest", "piece", "first", "last").repartition("anchor")
-             .sortWithinPartitions("anchor").mapInArrow(_search, FOUND))
-    if crowded:
-        found = found.unionByName(_in_crowds(texts.join(crowds, "anchor", "left_semi")))
-    places = pieces.select("doc_id", "copy", F.col("start").alias("at"), "anchor", F.xxhash64("piece").alias("digest"))
-    return (places.join(found, ["anchor", "digest"]).filter(F.col("first") < F.col("doc_id"))
+    texts = (docs.mapInArrow(_pieces(sketch), from_arrow_schema(PIECES)).repartition("anchor").groupBy("anchor", "piece")
+             .agg(F.min("first").alias("first"), F.max("last").alias("last")).sortWithinPartitions("anchor"))
+    found = write_and_read(texts.mapInArrow(_search(CROWDED), from_arrow_schema(FOUND)), "strings_held_earlier")
+    windows = found.filter(F.col("window").isNotNull())
+    least = windows.groupBy("window").agg(F.min("first").alias("least"))
+    regrouped = (windows.join(least, "window").filter(F.col("least") < F.col("last"))
+                 .select("anchor", "digest", "start", "stop", F.col("least").alias("first")))
+    known = found.filter(F.col("window").isNull()).select(*regrouped.columns).unionByName(regrouped)
+    places = docs.mapInArrow(_places(sketch), from_arrow_schema(PLACES))
+    return (places.join(known, ["anchor", "digest"]).filter(F.col("first") < F.col("doc_id"))
             .groupBy("doc_id", "copy").agg(F.collect_list(F.struct(
                 (F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("stop")).alias("stop"))).alias("spans")))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from panelkit.llm import run_length_index
 from panelkit.llm.repeats import Units, covered, repeated_windows, word_units
 from panelkit.llm.run_length_index import shared_strings
+from panelkit.sources.sinks import write_and_read
 
 WORDS = Units(word_units, gram=8, window=50)
 
@@ -40,6 +41,20 @@ def runs(gone: np.ndarray) -> int:
     return int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
 
 
+def merge_spans(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Lists of spans in any order to lists of the unbroken stretches that they cover."""
+    for lists in batches:
+        rows = []
+        for spans in lists:
+            start, stop = (spans.values.field(k).to_numpy() for k in ("start", "stop"))
+            order = np.argsort(start, kind="stable")
+            start, reach = start[order], np.maximum.accumulate(stop[order])
+            begins = np.flatnonzero(np.append(True, start[1:] > reach[:-1]))
+            rows.append([{"start": a, "stop": b} for a, b in zip(start[begins].tolist(),
+                                                                 reach[np.append(begins[1:], len(reach)) - 1].tolist())])
+        yield pa.array(rows, pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())])))
+
+
 def without_spans(docs: DataFrame, find: Callable[[DataFrame], DataFrame], window: int, keep, digest: bool) -> DataFrame:
     """``doc_id, n_units, n_removed, n_spans, kept`` of every row, once the windows that ``find`` reports are gone."""
 
@@ -60,7 +75,10 @@ def without_spans(docs: DataFrame, find: Callable[[DataFrame], DataFrame], windo
     result = pa.struct([("n_units", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
     judge = F.arrow_udf(apply, "n_units bigint, n_removed bigint, n_spans bigint, kept binary").asNondeterministic()
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("copy"))
-    return (docs.join(find(docs), ["doc_id", "copy"], "left")
+    merged = F.arrow_udf(merge_spans, "array<struct<start:int,stop:int>>")
+    # As a written table the spans have a known size: where they are few, Spark joins them without moving the texts.
+    spans = write_and_read(find(docs).withColumn("spans", merged("spans")), "repeated_spans")
+    return (docs.join(spans, ["doc_id", "copy"], "left")
             .select("doc_id", judge("text", "spans").alias("r")).select("doc_id", "r.*"))
 
 
