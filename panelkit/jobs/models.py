@@ -3,7 +3,7 @@
 Each job builds the panel from the sources under ``root``, writes the feature
 rows once to the shared scratch folder (cutting the lineage back to the raw
 sources), and fits on those rows. Linear fits are single aggregations,
-forests are MLlib fits, and boosting runs one Spark task per (model, fold).
+forests and boosting are MLlib fits.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from panelkit.jobs.common import Tables, panel
 from panelkit.jobs.panel import quality_rules
-from panelkit.models import boosting, linear, trees
+from panelkit.models import linear, trees
 from panelkit.models import features as feat
 from panelkit.operators.filters import exclude_by_rules
 from panelkit.operators.ordering import arg_max
@@ -27,9 +27,11 @@ SEED = 42
 
 
 def _frame(spark: SparkSession, root: str, feature_set: str = "extended", rules: DataFrame | None = None,
-           log_label: bool = True, t: Tables | None = None) -> DataFrame:
-    t = t or Tables(spark, root)
-    p = exclude_by_rules(panel(t), rules) if rules is not None else panel(t)
+           log_label: bool = True, stored: DataFrame | None = None) -> DataFrame:
+    """Feature rows of the panel, or of a ``stored`` one that several frames share."""
+    t = Tables(spark, root)
+    p = panel(t) if stored is None else stored
+    p = exclude_by_rules(p, rules) if rules is not None else p
     frame = feat.feature_frame(p, t.get("jurisdictions"), feature_set, log_label=log_label)
     return write_and_read(frame, f"features_{feature_set}")
 
@@ -61,9 +63,9 @@ def fold_assignment(spark: SparkSession, root: str) -> DataFrame:
     return _folded(spark, root).select("state", "year", "fold")
 
 
-def ols_coefficients(spark: SparkSession, root: str) -> DataFrame:
+def ols_coefficients(spark: SparkSession, root: str, stored: DataFrame | None = None) -> DataFrame:
     """Least-squares coefficients, standard errors, t and p on the standardized baseline features."""
-    frame = feat.standardize(_frame(spark, root, "baseline"), len(feat.BASELINE))
+    frame = feat.standardize(_frame(spark, root, "baseline", stored=stored), len(feat.BASELINE))
     return linear.ols_table(frame.select(F.col("z").alias("features"), "label"), feat.BASELINE)
 
 
@@ -110,16 +112,16 @@ def compare_models(spark: SparkSession, root: str) -> DataFrame:
 def random_search_boosting(spark: SparkSession, root: str, n: int = 60) -> DataFrame:
     """Mean cross-validated R² of ``n`` sampled points of the boosting search space; the best is marked.
 
-    The ``n`` x 5 fold fits run as parallel Spark tasks.
+    Makes ``n`` x 5 boosting fits of up to 1000 rounds, each a series of Spark jobs: plan for hours.
     """
-    return boosting.random_search(_folded(spark, root), "boosting", n)
+    return trees.random_search(_folded(spark, root), "boosting", n)
 
 
 def select_model(spark: SparkSession, root: str, tuned: DataFrame | None = None,
                  override: str | None = None) -> DataFrame:
     """Refit the chosen model family on all rows and report it.
 
-    With ``tuned`` (rows of ``boosting.random_search`` for both families) the
+    With ``tuned`` (rows of ``trees.random_search`` for both families) the
     family with the higher best score wins and column-sampled boosting wins
     ties; without tuning column-sampled boosting is chosen with its default
     settings. ``override`` names a family to use regardless. Returns one
@@ -128,7 +130,7 @@ def select_model(spark: SparkSession, root: str, tuned: DataFrame | None = None,
     frame = _frame(spark, root)
     family, params, cv_r2 = _choose(tuned, override)
     spec = trees.boosting_from(params, family) if params else _default_spec(family)
-    scored, _ = boosting.refit(frame, spec.family, spec.params)
+    scored = trees.fit_model(frame, spec).transform(trees.with_vector(frame))
     err = F.col("label") - F.col("prediction")
     return scored.agg(F.lit(family).alias("family"), F.lit(json.dumps(spec.params, sort_keys=True)).alias("params"),
                       F.lit(cv_r2).cast("double").alias("cv_r2"), F.count(F.lit(1)).alias("rows"),
@@ -152,15 +154,14 @@ def _choose(tuned: DataFrame | None, override: str | None) -> tuple[str, dict |
     return row["family"], json.loads(row["params"]), row["r2"]
 
 
-def feature_importance(spark: SparkSession, root: str) -> DataFrame:
-    """Normalised, ranked feature importances of the selected model (column-sampled boosting on all rows).
+def _importances(frame: DataFrame) -> DataFrame:
+    model = trees.fit_model(frame, trees.column_sampled_boosting())
+    return trees.ranked_importances(trees.model_importances(model, frame.sparkSession), feat.EXTENDED)
 
-    A feature's importance is its share of the squared-error reduction of
-    every split on it.
-    """
-    spec = trees.column_sampled_boosting()
-    _, gains = boosting.refit(_frame(spark, root), spec.family, spec.params)
-    return trees.ranked_importances(gains, feat.EXTENDED)
+
+def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Normalised, ranked feature importances of column-sampled boosting fitted on all rows."""
+    return _importances(_frame(spark, root))
 
 
 def top_predictor(spark: SparkSession, root: str) -> DataFrame:
@@ -171,11 +172,12 @@ def top_predictor(spark: SparkSession, root: str) -> DataFrame:
 
 def model_report(spark: SparkSession, root: str, trees_n: int = 400, rounds: int = 500) -> DataFrame:
     """Model comparison, OLS coefficients, importances and the top predictor as long report rows."""
-    t = Tables(spark, root)
-    folded = feat.assign_folds(_frame(spark, root, t=t), ("state", "year"), FOLDS, SEED)
+    stored = write_and_read(panel(Tables(spark, root)), "report_panel")
+    frame = _frame(spark, root, stored=stored)
+    folded = feat.assign_folds(frame, ("state", "year"), FOLDS, SEED)
     comparison = trees.compare_models(folded, trees.default_models(trees_n, rounds))
-    ols = ols_coefficients(spark, root)
-    imp = feature_importance(spark, root)
+    ols = ols_coefficients(spark, root, stored)
+    imp = _importances(frame)
     top = arg_max(imp.withColumn("position", F.col("rank")), "feature", "importance", "position")
 
     def melt(df: DataFrame, section: str, key: str, metrics: list[str]) -> DataFrame:
@@ -203,6 +205,7 @@ def experiment_sweep(spark: SparkSession, root: str, trees_n: tuple[int, ...] =
     """
     t = Tables(spark, root)
     rules = quality_rules(t.get("jurisdictions"))
+    stored = write_and_read(panel(t), "sweep_panel")
     rows = []
 
     def add(excl_name: str, fset: str, log_label: bool, model_name: str, n_trees: int, metrics: DataFrame) -> None:
@@ -214,10 +217,10 @@ def experiment_sweep(spark: SparkSession, root: str, trees_n: tuple[int, ...] =
     for excl_name, excl in (("none", None), ("rules", rules)):
         for fset in ("baseline", "extended"):
             for log_label in (True, False):
-                frame = feat.assign_folds(_frame(spark, root, fset, excl, log_label, t), ("state", "year"), FOLDS,
+                frame = feat.assign_folds(_frame(spark, root, fset, excl, log_label, stored), ("state", "year"), FOLDS,
                                           SEED)
                 add(excl_name, fset, log_label, "linear", 0, linear.linear_cv(frame, len(feat.FEATURE_SETS[fset])))
-    frame = feat.assign_folds(_frame(spark, root, "extended", None, True, t), ("state", "year"), FOLDS, SEED)
+    frame = feat.assign_folds(_frame(spark, root, "extended", None, True, stored), ("state", "year"), FOLDS, SEED)
     for n in trees_n:
         add("none", "extended", True, "forest", n, trees.cross_validate(frame, trees.random_forest(n)))
     return write_and_read(reduce(DataFrame.unionByName, rows), "experiment_sweep")
