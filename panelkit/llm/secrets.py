@@ -3,7 +3,8 @@
 A run of base64 or hex characters is no secret by itself. It is decoded, and
 reported only if the bytes are what a key file or a signed token must be:
 nested lengths that fill the value exactly, or a token header that names its
-algorithm.
+algorithm. Line breaks inside a key do not matter, be they real or written as
+``\\n``, nor does base64 around a whole PEM file.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import base64
 import binascii
 import json
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
@@ -25,9 +27,20 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 # Starts only where a run starts, and never gives characters back, so that long runs are read once.
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*")
-PEM_BODY = re.compile(r"PRIVATE KEY-----\s*+([A-Za-z0-9+/=\s]++)-----END")
-ENCODED_RUN = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
-LONG_HEX = re.compile(r"(?:[0-9a-f]{2}){24,}|(?:[0-9A-F]{2}){24,}")
+# What may stand between the lines of an encoded value, in a file or in a quoted string.
+GAP = re.compile(r"(?:\s|\\[nrt]?)++")
+OPENSSH = b"openssh-key-v1\0"
+# Where a key can begin: a DER sequence with its length, or the name of the OpenSSH format.
+BASE64_KEY = re.compile(rf"M(?=[A-P])|{base64.b64encode(OPENSSH).decode()}")
+HEX_KEY = re.compile(rf"30(?=(?:[0-7].|81..|82.{{4}}|83.{{6}}|84.{{8}})0201)|{OPENSSH.hex()}", re.IGNORECASE)
+BASE64_RUN, HEX_DIGITS = re.compile(r"[A-Za-z0-9+/_-]++"), re.compile(r"[0-9a-fA-F]++")
+# The lines of an OpenSSH key that ends too early: long ones, and a short one before the end of a PEM block.
+CUT_KEY = re.compile(r"[A-Za-z0-9+/_-]++(?:(?:\s|\\[nrt]?)++[A-Za-z0-9+/_-]{40,}+)*+"
+                     r"(?:(?:\s|\\[nrt]?)++[A-Za-z0-9+/]++(?==*+(?:\s|\\[nrt]?)*+-----END))?={0,2}")
+PADDING = re.compile(r"={0,2}")
+PEM_FILE = re.compile(r"-----BEGIN (?:[A-Z]++ )*?PRIVATE KEY-----[^-]++-----END (?:[A-Z]++ )*?PRIVATE KEY-----\s*+")
+# "PRIVATE KEY-----" in base64, for each of its three places in a group of three bytes.
+ENCODED_MARKS = ("UFJJVkFURSBLRVktLS0tL", "BSSVZBVEUgS0VZLS0tLS", "QUklWQVRFIEtFWS0tLS0t")
 # Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "private_key", "signed_token")
 
@@ -53,8 +66,8 @@ def der_items(data: bytes) -> list[tuple[int, bytes]] | None:
 
 def is_private_key(data: bytes) -> bool:
     """Whether ``data`` is a private key: OpenSSH, or DER as PKCS#1, PKCS#8 or SEC 1 nest it."""
-    if data.startswith(b"openssh-key-v1\0"):
-        at = 15
+    if data.startswith(OPENSSH):
+        at = len(OPENSSH)
         for _ in range(3):  # cipher, derivation and its options, each behind its length
             at += 4 + int.from_bytes(data[at:at + 4])
         return at + 4 <= len(data) and int.from_bytes(data[at:at + 4]) >= 1
@@ -69,6 +82,25 @@ def is_private_key(data: bytes) -> bool:
     return integers or wrapped or curve
 
 
+def der_size(head: bytes) -> int:
+    """Length of the DER sequence that starts with ``head``; 0 if its first item is no version number."""
+    width = head[1] & 0x7F if head[1:2] >= b"\x80" else 0
+    if head[:1] != b"\x30" or head[2 + width:4 + width] != b"\2\1":
+        return 0
+    return 2 + width + (int.from_bytes(head[2:2 + width]) if width else head[1])
+
+
+def openssh_size(data: bytes) -> int:
+    """Length of the OpenSSH key that starts ``data``; 0 if ``data`` ends before it."""
+    at = len(OPENSSH)
+    for _ in range(3):
+        at += 4 + int.from_bytes(data[at:at + 4])
+    left, at = int.from_bytes(data[at:at + 4]) + 1, at + 4  # the public keys and the private part
+    while left and at < len(data):
+        left, at = left - 1, at + 4 + int.from_bytes(data[at:at + 4])
+    return at if not left and at <= len(data) else 0
+
+
 def from_base64(run: str) -> bytes:
     """The decoded run, standard or URL-safe, padded as needed; empty if it does not decode."""
     run = "".join(run.split()).rstrip("=").replace("-", "+").replace("_", "/")
@@ -78,6 +110,14 @@ def from_base64(run: str) -> bytes:
         return b""
 
 
+def from_hex(run: str) -> bytes:
+    """The decoded run; empty if it does not decode."""
+    try:
+        return bytes.fromhex(run)
+    except ValueError:
+        return b""
+
+
 def is_token_header(part: str) -> bool:
     """Whether the first part of a signed token is a JSON object that names its algorithm."""
     try:
@@ -87,20 +127,62 @@ def is_token_header(part: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
+def keys_in(joined: str) -> Iterator[tuple[int, int | None]]:
+    """Start and end of every base64 or hex private key in a text without gaps; no end for one cut short."""
+    for starts, run, decode, bits in ((BASE64_KEY, BASE64_RUN, from_base64, 6), (HEX_KEY, HEX_DIGITS, from_hex, 4)):
+        last = 0
+        for m in starts.finditer(joined):
+            at = m.start()
+            if at < last:
+                continue
+            if len(m[0]) > 2:
+                digits = run.match(joined, at)[0]
+                # Whole bytes only: a single digit too many comes from the text behind the key.
+                data = decode(digits[:len(digits) - (len(digits) % (24 // bits) == 1)])
+                size = openssh_size(data)
+                if not size and is_private_key(data):
+                    yield at, None
+            else:
+                size = der_size(decode(joined[at:at + 72 // bits]))
+                data = decode(joined[at:at - size * 8 // -bits]) if size * 8 <= (len(joined) - at) * bits else b""
+            if size and is_private_key(data):
+                last = at - size * 8 // -bits
+                yield at, last
+
+
+def encoded_files(joined: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every PEM private key that is encoded in base64 as a whole, in a text without gaps."""
+    if not any(mark in joined for mark in ENCODED_MARKS):
+        return
+    for run in BASE64_RUN.finditer(joined):
+        if any(mark in run[0] for mark in ENCODED_MARKS):
+            for first in range(4):  # words before the file shift its groups of four
+                digits = run[0][first:]
+                data = from_base64(digits[:len(digits) - (len(digits) % 4 == 1)]).decode("latin-1")
+                for m in PEM_FILE.finditer(data):
+                    if any(keys_in(GAP.sub("", m[0]))):
+                        at = run.start() + first
+                        yield at + m.start() * 4 // 3, at - m.end() * 4 // -3
+
+
 def confirmed_keys(text: str) -> Iterator[tuple[int, int]]:
-    """Spans of private keys, in PEM blocks or bare base64 and hex runs."""
-    last = 0
-    for m in PEM_BODY.finditer(text) if "PRIVATE KEY-----" in text else ():
-        if is_private_key(from_base64(m[1])):
-            last = m.start(1) + len(m[1].rstrip())
-            yield m.start(1), last
-    for m in ENCODED_RUN.finditer(text):
-        # DER sequences and OpenSSH keys start with these characters in base64.
-        if m.start() >= last and m[0][0] in "Mb" and is_private_key(from_base64(m[0])):
-            yield m.span()
-    for m in LONG_HEX.finditer(text):
-        if m[0][:2] in ("30", "6f", "6F") and is_private_key(bytes.fromhex(m[0])):
-            yield m.span()
+    """Spans of private keys in base64 or hex: bare or in PEM blocks, on one line or several, or as encoded PEM files."""
+    joined = GAP.sub("", text)
+    found = [*keys_in(joined), *encoded_files(joined)]
+    if not found:
+        return
+    # The gaps before each place in the joined text lead back to the text.
+    places, gaps = [0], [0]
+    for gap in GAP.finditer(text):
+        places.append(gap.start() - gaps[-1])
+        gaps.append(gaps[-1] + len(gap[0]))
+
+    def place(at: int) -> int:
+        return at + gaps[bisect_right(places, at) - 1]
+
+    for start, end in found:
+        yield place(start), (CUT_KEY.match(text, place(start)) if end is None
+                             else PADDING.match(text, place(end - 1) + 1)).end()
 
 
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
