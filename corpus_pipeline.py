@@ -19,6 +19,8 @@ from panelkit.sources.tables import read_table
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are written in a language: null texts and texts without a letter go."""
     model = language.train(docs.filter(~queries.held_out()))
+    if not model.families:  # no labels to learn from: which language it is stays open
+        return docs.filter(language.is_written("text"))
     name = free_name(docs, "predicted")
     return (docs.withColumn(name, language.predicted_language("text", model))
             .filter(F.col(name)["lang_pred"] != language.UNDETERMINED).select(*docs.columns))

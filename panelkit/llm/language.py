@@ -153,10 +153,18 @@ def predictor(model: LanguageModel):
 
 
 def predicted_language(text: Column | str, model: LanguageModel) -> Column:
-    """Struct column ``lang_pred, score``: ``und`` with score 0 for null texts and texts without a letter."""
+    """Struct column ``lang_pred, score``: ``und`` with score 0 for null texts and texts without a letter.
+
+    A model without languages, learned from a table without labels, gives ``und`` for every text.
+    """
     return text_function(lambda: predictor(model), SCHEMA)(text)
 
 
+def is_written(text: Column | str) -> Column:
+    """Whether a text column holds a letter; false for null texts."""
+    return text_function(lambda: has_letter, "boolean")(text)
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id, lang_pred, score`` of every row of ``docs``, from its whole text alone."""
     return with_fields(docs, ["doc_id"], predicted_language("text", model), SCHEMA)

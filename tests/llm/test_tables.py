@@ -106,3 +106,11 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     got = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert sorted(got) == [*range(8), 10]
     assert all(r.n_tokens == len(r.ids) > 0 for r in got.values())
+
+
+def test_documents_without_labels_stay_in_the_corpus(spark):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    docs = documents(spark, ["a text", None, "12 34", "", "é"]).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 4]
