@@ -7,6 +7,8 @@ after another, none overlapping, and the marked share of the item decides.
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,14 +20,30 @@ from panelkit.llm.texts import text_function
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 NOT_WORDS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
+# Scripts written without spaces: Thai, Lao, Burmese, Khmer, Tai, Balinese, Javanese, Chinese and Japanese.
+SPACELESS = ("\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u1950-\u19df\u1a20-\u1aaf\u1b00-\u1b7f\u2e80-\u2fdf\u3005-\u3007"
+             "\u3040-\u312f\u31a0-\u31bf\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\ua980-\ua9ff\uaa60-\uaa7f\uf900-\ufaff"
+             "\uff66-\uff9f")
+SPACELESS_BEYOND = "\U0001aff0-\U0001b16f\U00020000-\U0003ffff"
+# Punctuation, spaces and invisible signs beyond ASCII.
+SEPARATORS = [c for c in map(chr, range(128, 0x20000))
+              if unicodedata.category(c)[0] in "PZ" or unicodedata.category(c) in ("Cc", "Cf")]
+# A class of characters up to U+FFFF is searched many times faster than one that goes beyond.
+BEYOND = re.compile("[\U00010000-\U0010ffff]")
+BETWEEN_WORDS = [re.compile(f"[{''.join(c for c in SEPARATORS if (c > '\uffff') == beyond)}]") for beyond in (False, True)]
+SINGLE_CHARACTERS = [re.compile(f"[{ranges}]") for ranges in (SPACELESS, SPACELESS_BEYOND)]
 # Bytes of benchmark text sent to the tasks at once; a larger benchmark takes more passes.
 BLOCK_BYTES = 8 << 20
 SCHEMA = "array<struct<item:int,coverage:double,tiles:int,longest:int>>"
 
 
 def words_of(text: str | None) -> list[bytes]:
-    """Lower-cased words; ASCII punctuation separates them."""
-    return (text or "").lower().encode("utf-8", "replace").translate(NOT_WORDS).split()
+    """Lower-cased words between spaces and punctuation; in scripts without spaces every character is a word."""
+    text = (text or "").lower()
+    if not text.isascii():
+        for i in range(2 if BEYOND.search(text) else 1):
+            text = SINGLE_CHARACTERS[i].sub(r" \g<0> ", BETWEEN_WORDS[i].sub(" ", text))
+    return text.encode("utf-8", "replace").translate(NOT_WORDS).split()
 
 
 def run_hashes(ids: np.ndarray, length: int) -> np.ndarray:
