@@ -23,6 +23,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 BASE, SALTS = 0x9E3779B97F4A7C15, (0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
+# Base of the second hash of a window.
+CHECK_BASE = 0xD6E8FEB86659FD93
 # Sketch cells per row as a power of two, and the parts they are merged in, so small that two bytes name a cell. The
 # merged sketch takes a bit a cell: 32 MB for both rows. Its size is fixed; above some hundred million anchors it lets
 # more single windows through.
@@ -56,13 +58,13 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(29)
 
 
-def run_hashes(units: np.ndarray, length: int) -> np.ndarray:
+def run_hashes(units: np.ndarray, length: int, base: int = BASE) -> np.ndarray:
     """Polynomial hash of every run of ``length`` units, modulo 2**64."""
     n = len(units) - length + 1
     if n < 1:
         return np.zeros(0, np.uint64)
-    powers = np.cumprod(np.full(len(units), BASE, np.uint64))
-    back = np.cumprod(np.full(n, pow(BASE, -1, 1 << 64), np.uint64))
+    powers = np.cumprod(np.full(len(units), base, np.uint64))
+    back = np.cumprod(np.full(n, pow(base, -1, 1 << 64), np.uint64))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(units * powers)))
     return mixed((sums[length:] - sums[:-length]) * back)
 
@@ -171,7 +173,8 @@ def _candidates(units: Units, sketch, schema: pa.Schema):
                 if len(at):
                     rows.append(np.full(len(at), i))
                     starts.append(at)
-                    hashes.append(run_hashes(cut, units.window)[at].view(np.int64))
+                    hashes.append(np.stack((run_hashes(cut, units.window)[at],
+                                            run_hashes(mixed(cut), units.window, CHECK_BASE)[at])).view(np.int64))
                     n += len(at)
                 if n >= CHUNK:
                     yield _rows(batch, rows, starts, hashes, schema)
@@ -183,10 +186,10 @@ def _candidates(units: Units, sketch, schema: pa.Schema):
 
 
 def _rows(batch, rows, starts, hashes, schema) -> pa.RecordBatch:
-    row = pa.array(np.concatenate(rows))
+    row, (window, check) = pa.array(np.concatenate(rows)), np.concatenate(hashes, axis=1)
     return pa.RecordBatch.from_arrays([batch.column(0).take(row), batch.column(1).take(row),
                                        pa.array(np.concatenate(starts), pa.int32()),
-                                       pa.array(np.concatenate(hashes), pa.int64())], schema=schema)
+                                       pa.array(window, pa.int64()), pa.array(check, pa.int64())], schema=schema)
 
 
 def repeated_windows(docs: DataFrame, units: Units) -> DataFrame:
@@ -194,17 +197,18 @@ def repeated_windows(docs: DataFrame, units: Units) -> DataFrame:
 
     ``docs`` has ``doc_id``, ``copy`` (a checksum that tells rows with the same
     id apart) and ``text``. A span holds the first start and the one after the
-    last. Only documents with such windows have a row. Null texts have no
-    windows, and rows with a null id neither lose windows nor count as earlier.
+    last. Windows are the same if two independent 64-bit hashes are. Only
+    documents with such windows have a row. Null texts have no windows, and
+    rows with a null id neither lose windows nor count as earlier.
     """
     docs = docs.select("doc_id", "copy", "text").filter(F.col("doc_id").isNotNull())
     sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, units))
     schema = StructType([docs.schema["doc_id"], docs.schema["copy"], StructField("start", IntegerType()),
-                         StructField("window", LongType())])
+                         StructField("window", LongType()), StructField("check", LongType())])
     windows = docs.mapInArrow(_candidates(units, sketch, to_arrow_schema(schema)), schema)
-    shared = (windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .filter(F.col("first") < F.col("last")).select("window", "first"))
-    return (windows.join(shared, "window").filter(F.col("first") < F.col("doc_id")).groupBy("doc_id", "copy")
+    shared = (windows.groupBy("window", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+              .filter(F.col("first") < F.col("last")).select("window", "check", "first"))
+    return (windows.join(shared, ["window", "check"]).filter(F.col("first") < F.col("doc_id")).groupBy("doc_id", "copy")
             .agg(F.collect_list(F.struct("start", (F.col("start") + 1).alias("stop"))).alias("spans")))
 
 

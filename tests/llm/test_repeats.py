@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from corpora import documents, prose, sample_texts
 
-from panelkit.llm import run_length_index
+from panelkit.llm import repeats, run_length_index
 from panelkit.llm.run_length_index import earliest_holders
 from panelkit.llm.substring_dedup import remove_repeated_passages, remove_repeated_strings
 
@@ -46,6 +46,20 @@ def test_passages_match_brute_force(spark):
     assert sum(r[2] for r in expected) > 500
 
 
+def test_different_windows_with_one_hash_are_told_apart(spark):
+    # The unit "x" is made up so that "x b" has the same first hash as "a c".
+    values = {b"a": 11, b"b": 5, b"c": 7}
+    values[b"x"] = (11 + (7 - 5) * repeats.BASE) % (1 << 64)
+
+    def cut(text):
+        return np.array([values[w] for w in text.split()], np.uint64)
+
+    assert repeats.run_hashes(cut(b"a c"), 2) == repeats.run_hashes(cut(b"x b"), 2)
+    docs = spark.createDataFrame([(1, 0, "a c"), (2, 0, "x b"), (3, 0, "a c")], "doc_id long, copy long, text string")
+    found = repeats.repeated_windows(docs, repeats.Units(cut, gram=2, window=2)).collect()
+    assert [r.doc_id for r in found] == [3]
+
+
 @pytest.mark.parametrize("crowded", [10_000, 5])
 def test_strings_match_brute_force(spark, monkeypatch, crowded):
     monkeypatch.setattr(run_length_index, "CROWDED", crowded)
