@@ -198,10 +198,10 @@ def model_report(spark: SparkSession, root: str, trees_n: int = 400, rounds: int
 def experiment_sweep(spark: SparkSession, root: str, trees_n: tuple[int, ...] = (100, 400)) -> DataFrame:
     """Cross-validated scores across exclusion rules, feature sets, label form, tree counts and model choice.
 
-    Least squares runs on every combination of exclusion (none or the
-    quality rules), feature set (baseline or extended) and label (log or raw
-    index). Forests of each size in ``trees_n`` run on the extended, logged,
-    unexcluded rows. Each configuration is one row.
+    Least squares, bagged forests and random-subspace forests run on every
+    combination of exclusion (none or the quality rules), feature set
+    (baseline or extended) and label (log or raw index), the forests in each
+    size in ``trees_n``. Each configuration is one row.
     """
     t = Tables(spark, root)
     rules = quality_rules(t.get("jurisdictions"))
@@ -220,7 +220,7 @@ def experiment_sweep(spark: SparkSession, root: str, trees_n: tuple[int, ...] =
                 frame = feat.assign_folds(_frame(spark, root, fset, excl, log_label, stored), ("state", "year"), FOLDS,
                                           SEED)
                 add(excl_name, fset, log_label, "linear", 0, linear.linear_cv(frame, len(feat.FEATURE_SETS[fset])))
-    frame = feat.assign_folds(_frame(spark, root, "extended", None, True, stored), ("state", "year"), FOLDS, SEED)
-    for n in trees_n:
-        add("none", "extended", True, "forest", n, trees.cross_validate(frame, trees.random_forest(n)))
+                for name, forest in (("forest", trees.random_forest), ("subspace_forest", trees.subspace_forest)):
+                    for n in trees_n:
+                        add(excl_name, fset, log_label, name, n, trees.cross_validate(frame, forest(n)))
     return write_and_read(reduce(DataFrame.unionByName, rows), "experiment_sweep")
