@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import (bpe, decontamination, language, licenses, merkle, secrets, sharding, simhash,
-                           substring_dedup)
+from panelkit.llm import (bpe, decontamination, divergence, language, licenses, merkle, secrets, sharding, simhash,
+                           substring_dedup, toxicity, whitening)
 from panelkit.sources.tables import read_table
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -113,3 +113,25 @@ def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the strings of 50 bytes that an earlier document holds."""
     return substring_dedup.remove_repeated_strings(documents(spark, root), digest=True).select(
         "doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.lower(F.hex("kept")).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far each source lies from the others of its language, and the words that set it apart."""
+    return divergence.audit_sources(read_table(spark, root, "documents", ["text", "lang", "source"]))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the eight leading components of all of them, each scaled to variance one."""
+    rows = read_table(spark, root, "embeddings", ["vec_id", "embedding"])
+    return whitening.whiten(rows, "vec_id", "embedding").withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document with its offending passages, learned from labelled documents that are not held out."""
+    docs = documents(spark, root)
+    labels = read_table(spark, root, "labels", ["doc_id", "toxic"])
+    tagger = toxicity.train(docs.filter(~held_out()), labels.filter(~held_out()))
+    spans = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["start"], s["stop"])), ",")
+    return toxicity.score_documents(docs, tagger).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"),
+        spans.alias("spans"))
