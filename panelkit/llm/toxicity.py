@@ -29,6 +29,8 @@ from panelkit.sources.sinks import write_and_read
 WORD = re.compile(r"[^\W\d_]+")
 # Beginnings of a word, in letters, that are features beside the whole word.
 STEMS = (4, 5, 6, 7, 8)
+# Documents of the sample that a feature needs to get a weight.
+SHARED = 4
 SCHEMA = "score double, spans array<struct<start:int,stop:int,chance:double>>"
 # Distinct words whose scores a task keeps at hand.
 REMEMBERED = 1_000_000
@@ -142,7 +144,7 @@ def surprise(toxic, clean, share: float):
 
 
 def known_features(sample: DataFrame, toxic: int, clean: int) -> tuple[np.ndarray, np.ndarray]:
-    """Features that two or more documents of the sample share, and those of them that tell toxic documents.
+    """Features that ``SHARED`` or more documents of the sample have, and those of them that tell toxic documents.
 
     The latter are hardly ever in clean documents, and too often in toxic ones for chance. The more features there are, the more it takes to rule out chance. A toxic
     word turns up between ever new words, while copies of a text repeat all of
@@ -152,7 +154,7 @@ def known_features(sample: DataFrame, toxic: int, clean: int) -> tuple[np.ndarra
     texts, share = sample.select("text", "toxic"), toxic / (toxic + clean)
     every = write_and_read(texts.mapInArrow(_spelling, "feature bigint, toxic bigint, clean bigint").groupBy("feature")
                            .agg(F.sum("toxic").alias("a"), F.sum("clean").alias("b"))
-                           .filter(F.col("a") + F.col("b") > 1), "toxicity_features")
+                           .filter(F.col("a") + F.col("b") >= SHARED), "toxicity_features")
     shared = np.sort(every.select("feature").toPandas()["feature"].to_numpy())
     least = 2 * np.log(max(1, len(shared)))
     counts = every.filter((F.col("a") > 1) & (F.col("a") / toxic > 50 * F.col("b") / clean)).toPandas()
@@ -199,7 +201,7 @@ def _packed(shared: np.ndarray, telling: np.ndarray):
     return run
 
 
-def _gradient(tagger: Tagger):
+def _gradient(weights: np.ndarray, steps: np.ndarray):
     """Partition function: packed texts to the slope of their log likelihood, by feature and by step."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,9 +210,9 @@ def _gradient(tagger: Tagger):
                 rows = np.frombuffer(packed["features"], np.int32).reshape(-1, 1 + len(STEMS))
                 words, labels = np.frombuffer(packed["words"], np.int32), np.frombuffer(packed["labels"], bool)
                 begins = np.frombuffer(packed["begins"], np.int64)
-                chance, expected = chances(np.append(tagger.weights, 0.0)[rows].sum(axis=1)[words], begins, tagger.steps)
+                chance, expected = chances(np.append(weights, 0.0)[rows].sum(axis=1)[words], begins, steps)
                 by_word = np.bincount(words, labels - chance, len(rows))
-                slope = np.bincount(rows.ravel(), np.repeat(by_word, rows.shape[1]), len(tagger.weights) + 1)[:-1]
+                slope = np.bincount(rows.ravel(), np.repeat(by_word, rows.shape[1]), len(weights) + 1)[:-1]
                 inner = np.ones(len(words), bool)
                 inner[begins] = False
                 seen = np.bincount((2 * labels[:-1] + labels[1:])[inner[1:]], minlength=4).reshape(2, 2)
@@ -252,9 +254,9 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = 3000, rounds: int
     mean, square = np.zeros_like(values), np.zeros_like(values)
     try:
         for i in range(1, rounds + 1):
-            tagger = Tagger(shared, values[:-4].astype(np.float32), values[-4:].reshape(2, 2))
+            now = _gradient(values[:-4].astype(np.float32), values[-4:].reshape(2, 2))
             slope = -penalty * values
-            for part in packed.mapInArrow(_gradient(tagger), "weights binary, steps binary").collect():
+            for part in packed.mapInArrow(now, "weights binary, steps binary").collect():
                 slope[:-4] += np.frombuffer(part["weights"], np.float32)
                 slope[-4:] += np.frombuffer(part["steps"])
             mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
