@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelkit.plans import admissions as adm
 from panelkit.plans import arrests as arr
@@ -56,3 +58,16 @@ def panel_inputs(t: Tables, admissions: DataFrame | None = None) -> PanelInputs:
 def panel(t: Tables, admissions: DataFrame | None = None) -> DataFrame:
     """The 27-column state-year panel built from the stored source tables."""
     return build_panel(panel_inputs(t, admissions))
+
+
+# Source tables that the panel is built from.
+PANEL_SOURCES = ("admissions", "agency_lines", "elections", "governors", "jurisdictions", "mortality_payloads",
+                 "prison_history", "report_rows", "seats", "survey_payloads")
+
+
+def source_state(t: Tables, names: Sequence[str] = PANEL_SOURCES) -> str:
+    """A name for the files of the source tables as they are now: another one once a file is added or rewritten."""
+    files = reduce(DataFrame.union, [t.get(n).select("_metadata.file_path", "_metadata.file_size",
+                                                     "_metadata.file_modification_time").distinct() for n in names])
+    total = F.sum(F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38,0)"))
+    return files.agg(F.md5(F.concat_ws("|", total, F.count(F.lit(1))))).first()[0]

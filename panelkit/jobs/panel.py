@@ -7,21 +7,27 @@ root first, so the raw sources are scanned once per job.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.jobs.common import Tables, panel, panel_inputs
+from panelkit.jobs.common import Tables, panel, panel_inputs, source_state
 from panelkit.operators import aggregates as agg
 from panelkit.operators.filters import exclude_by_rules
 from panelkit.operators.joins import assert_unique
 from panelkit.plans import admissions as adm
 from panelkit.plans import covariates as cov
 from panelkit.plans import profile as prof
-from panelkit.plans.panel import KEYS, PANEL_COLUMNS, analysis_rows, build_panel, refresh_merge
+from panelkit.plans.panel import KEYS, PANEL_COLUMNS, analysis_rows, build_panel, panel_changes, refreshed_panel
+from panelkit.session import checkpoint_root
 from panelkit.sources.sinks import write_and_read
+from panelkit.sources.versions import TableVersions
 
-# Admission records stored before this instant make up the first panel of a refresh.
-REFRESH_CUTOFF = "2023-01-01 00:00:00"
+# Admission records received before this instant make up the first stored panel; a refresh follows every year.
+FIRST_CUTOFF = "2023-01-01 00:00:00"
+LATER_CUTOFFS = ("2024-01-01 00:00:00", "2025-01-01 00:00:00")
 
 
 def stored_panel(spark: SparkSession, root: str) -> DataFrame:
@@ -38,21 +44,54 @@ def build_panel_job(spark: SparkSession, root: str) -> DataFrame:
     return write_and_read(assert_unique(panel(Tables(spark, root)), KEYS, "panel"), "panel")
 
 
-def panel_refresh_merge(spark: SparkSession, root: str, cutoff: str = REFRESH_CUTOFF) -> DataFrame:
-    """Upsert a stored panel with the state-years that changed once late admissions arrived.
+def store_panel_versions(spark: SparkSession, root: str, cutoffs: Sequence[str | None],
+                         store: str | None = None) -> list[DataFrame]:
+    """The panel as of each cutoff, kept as versions of one stored table.
 
-    The first panel uses admission rows received before ``cutoff``; the
-    refresh uses every row. The merge replaces differing state-years, adds
-    new ones and removes none. Each version is written to its own folder, so
-    rerunning after a stop rewrites a fresh folder rather than appending.
+    A version counts the admission rows received before its cutoff, all rows
+    for None. The first one is built from all sources; each later one recounts
+    only the state-years that rows received since then belong to and merges
+    them into the version before. Versions that are stored already are read, so
+    a run that was stopped goes on where it left off. ``store`` is the folder
+    of the table; by default it belongs to the source files as they are now,
+    and changed sources start a new one.
     """
     t = Tables(spark, root)
-    early = t.get("admissions").filter(F.col("received_at") < F.to_timestamp(F.lit(cutoff)))
-    first = write_and_read(panel(t, admissions=early), "panel_v1")
-    fresh = write_and_read(panel(t), "panel_fresh")
-    merged = refresh_merge(first, fresh, KEYS, [c for c in PANEL_COLUMNS if c not in KEYS])
-    stored = write_and_read(merged, "panel_v2")
-    return stored.select("state", "year", "treatment_rate", "criminalization_index", "changed")
+    versions = TableVersions(spark, store or f"{checkpoint_root(spark)}/panelkit/panel_versions/{source_state(t)}")
+    admissions, inputs, before, since, out = t.get("admissions"), panel_inputs(t), None, None, []
+    for cutoff in cutoffs:
+        name = cutoff or "all"
+        received = admissions if cutoff is None else admissions.filter(F.col("received_at") < F.to_timestamp(F.lit(cutoff)))
+        if name in versions.folders():
+            before = versions.read(name)
+        elif before is None:
+            before = versions.add(name, panel(t, admissions=received))
+        else:
+            late = received.filter(F.coalesce(F.col("received_at") >= F.to_timestamp(F.lit(since)), F.lit(True)))
+            before = versions.add(name, refreshed_panel(
+                before, adm.recounted_episodes(received, late, t.get("jurisdictions")), inputs))
+        since = cutoff
+        out.append(before)
+    return out
+
+
+def panel_refresh_merge(spark: SparkSession, root: str, cutoff: str = FIRST_CUTOFF, store: str | None = None) -> DataFrame:
+    """The stored panel once late admissions are merged in, and whether each state-year changed since ``cutoff``.
+
+    See ``store_panel_versions`` for the stored table and for what happens after a stop.
+    """
+    first, last = store_panel_versions(spark, root, (cutoff, None), store)
+    changed = panel_changes(first, last).select(*KEYS, F.lit(True).alias("changed"))
+    return last.join(changed, KEYS, "left").select(
+        *KEYS, "treatment_rate", "criminalization_index", F.coalesce("changed", F.lit(False)).alias("changed"))
+
+
+def panel_version_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """State-years that each yearly refresh of the stored panel added or changed, with the values before and after."""
+    versions = store_panel_versions(spark, root, (FIRST_CUTOFF, *LATER_CUTOFFS, None), store)
+    steps = [panel_changes(*pair).select(F.lit(i).alias("version"), "*")
+             for i, pair in enumerate(zip(versions, versions[1:]), 1)]
+    return reduce(DataFrame.unionByName, steps)
 
 
 def staffing_index_panel(spark: SparkSession, root: str) -> DataFrame:

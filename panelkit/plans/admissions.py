@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from panelkit.operators.aggregates import conditional_counts, value_counts
 from panelkit.plans.arrests import STUDY_YEARS, state_list
+from panelkit.sources.sinks import write_and_read
 
 # Substance class codes: 0 none, 1 alcohol only, 2 drugs only, 3 both; -9 missing.
 SUBSTANCE_CODES = (0, 1, 2, 3)
@@ -57,6 +58,18 @@ def episode_counts(admissions: DataFrame, jurisdictions: DataFrame,
     return episode_counts_from(kept_episodes(admissions, jurisdictions, years))
 
 
+def recounted_episodes(admissions: DataFrame, late: DataFrame, jurisdictions: DataFrame) -> DataFrame:
+    """``episode_counts`` of the state-years that the ``late`` rows of ``admissions`` belong to, and of no others.
+
+    The raw codes of those state-years are written as a small table first, so
+    that the filter on the microdata needs no shuffle.
+    """
+    wanted = (late.filter(F.col("admyr").between(*STUDY_YEARS) & F.col("alcdrug").isin(*ANY_SUBSTANCE))
+              .select("stfips", "admyr").distinct())
+    touched = admissions.join(write_and_read(wanted, "late_state_years"), ["stfips", "admyr"], "left_semi")
+    return episode_counts(touched, jurisdictions)
+
+
 def audit_reasons(admissions: DataFrame, jurisdictions: DataFrame) -> DataFrame:
     """Every stored admission row (repeats included) with the reasons it cannot be placed.
 

@@ -56,6 +56,11 @@ def build_panel(inputs: PanelInputs, check_unique: bool = True) -> DataFrame:
     """
     facts = align_facts(_keyed(inputs.arrests, "drug_arrests"),
                         _keyed(inputs.admissions, "drug_treatment_admissions"), KEYS)
+    return with_covariates(facts, inputs, check_unique)
+
+
+def with_covariates(facts: DataFrame, inputs: PanelInputs, check_unique: bool = True) -> DataFrame:
+    """Panel rows of ``facts`` (``state, year, drug_arrests, drug_treatment_admissions``), one for each of its rows."""
     covariates = [
         (_keyed(inputs.demographics, "population", "poverty_rate", "median_income", "unemployment_rate",
                 "pct_white", "pct_black", "pct_hispanic"),
@@ -104,3 +109,27 @@ def refresh_merge(stored: DataFrame, fresh: DataFrame, keys: list[str], compare:
     changed = in_fresh & (F.col("__stored").isNull() | ~same)
     values = [F.when(in_fresh, F.col(c)).otherwise(F.col(f"__old_{c}")).alias(c) for c in compare]
     return joined.select(*keys, *values, F.coalesce(changed, F.lit(False)).alias("changed"))
+
+
+def refreshed_panel(stored: DataFrame, recounted: DataFrame, inputs: PanelInputs) -> DataFrame:
+    """The ``stored`` panel with the state-years of ``recounted`` replaced or added.
+
+    ``recounted`` holds new admission counts (``state, year, drug_treatment_admissions``).
+    Arrests of its state-years come from the stored rows, so the arrest sources are not
+    read again, and all other rows stay as they are.
+    """
+    facts = _keyed(recounted, "drug_treatment_admissions").join(stored.select(*KEYS, "drug_arrests"), KEYS, "left")
+    merged = refresh_merge(stored, with_covariates(facts, inputs), KEYS, [c for c in PANEL_COLUMNS if c not in KEYS])
+    return merged.select(*PANEL_COLUMNS)
+
+
+def panel_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """State-years that ``after`` adds to or changes in ``before``, with their admissions and index on both sides."""
+    measures = [c for c in PANEL_COLUMNS if c not in KEYS]
+    changed = refresh_merge(before, after, KEYS, measures).filter("changed").select(
+        *KEYS, F.col("drug_treatment_admissions").alias("admissions_after"), F.col("criminalization_index").alias("index_after"))
+    old = before.select(*KEYS, F.col("drug_treatment_admissions").alias("admissions_before"),
+                        F.col("criminalization_index").alias("index_before"), F.lit("updated").alias("change"))
+    return changed.join(old, KEYS, "left").select(
+        *KEYS, F.coalesce("change", F.lit("inserted")).alias("change"), "admissions_before", "admissions_after",
+        "index_before", "index_after")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -31,9 +32,11 @@ def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
 
 
 def _plain(v):
-    """Lists as tuples and NumPy scalars as Python values."""
+    """Lists as tuples, NumPy scalars as Python values and decimals as floats."""
     if isinstance(v, (list, tuple)):
         return tuple(map(_plain, v))
+    if isinstance(v, Decimal):
+        return float(v)
     return v.item() if hasattr(v, "item") else v
 
 
