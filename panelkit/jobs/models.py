@@ -20,6 +20,9 @@ from panelkit.models import linear, trees
 from panelkit.models import features as feat
 from panelkit.operators.filters import exclude_by_rules
 from panelkit.operators.ordering import arg_max
+from panelkit.plans.panel import analysis_rows
+from panelkit.plans.policy_effects import event_study, group_strength
+from panelkit.plans.profile import log_index_labels
 from panelkit.sources.sinks import write_and_read
 
 FOLDS = 5
@@ -224,3 +227,14 @@ def experiment_sweep(spark: SparkSession, root: str, trees_n: tuple[int, ...] =
                     for n in trees_n:
                         add(excl_name, fset, log_label, name, n, trees.cross_validate(frame, forest(n)))
     return write_and_read(reduce(DataFrame.unionByName, rows), "experiment_sweep")
+
+
+def legalisation_event_study(spark: SparkSession, root: str) -> DataFrame:
+    """How the log index moves around legalisation, against states that did not legalise in the study window."""
+    labels = log_index_labels(analysis_rows(panel(Tables(spark, root))))
+    return event_study(write_and_read(labels, "log_index_labels"), Tables(spark, root).get("jurisdictions"))
+
+
+def predictor_group_strength(spark: SparkSession, root: str) -> DataFrame:
+    """How much of the log index each group of predictors explains, alone and beside the others."""
+    return group_strength(_frame(spark, root), feat.EXTENDED)

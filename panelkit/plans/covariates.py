@@ -96,16 +96,21 @@ def prison_indicator_extract(history: DataFrame, jurisdictions: DataFrame,
         nan_to_null(F.col("total_prison_pop_rate").cast("double")).alias("incarceration_rate"))
 
 
-def staffing_rates(staff: DataFrame, jurisdictions: DataFrame, demographics: DataFrame,
-                   years: tuple[int, int] | None = STUDY_YEARS) -> DataFrame:
-    """Sworn officers per state and year, and per 100,000 residents."""
-    s = staff.select("staff_id", "data_year", "state_abbr", "officer_ct")
+def kept_staff(staff: DataFrame, jurisdictions: DataFrame, years: tuple[int, int] | None = STUDY_YEARS) -> DataFrame:
+    """``state, year, ori, officer_ct`` of every staff record of a state, each record once."""
+    s = staff.select("staff_id", "data_year", "state_abbr", "ori", "officer_ct")
     if years is not None:
         s = s.filter(F.col("data_year").between(*years))
     states = state_list(jurisdictions).select(F.col("abbr").alias("__abbr"),
                                               F.col("juris_name").alias("state"))
     s = s.dropDuplicates(["staff_id"]).join(states, F.upper("state_abbr") == F.col("__abbr"), "inner")
-    totals = (s.groupBy("state", F.col("data_year").cast("int").alias("year"))
+    return s.select("state", F.col("data_year").cast("int").alias("year"), "ori", "officer_ct")
+
+
+def staffing_rates(staff: DataFrame, jurisdictions: DataFrame, demographics: DataFrame,
+                   years: tuple[int, int] | None = STUDY_YEARS) -> DataFrame:
+    """Sworn officers per state and year, and per 100,000 residents."""
+    totals = (kept_staff(staff, jurisdictions, years).groupBy("state", "year")
               .agg(F.coalesce(F.sum("officer_ct"), F.lit(0)).cast("bigint").alias("total_officers")))
     pop = demographics.select(normalize_name("state").alias("state"), "year", "population")
     pop = pop.groupBy("state", "year").agg(F.max("population").alias("population"))

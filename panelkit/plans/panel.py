@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.numeric import rate_per, ratio_index
 from panelkit.functions.text import normalize_name
+from panelkit.operators.filters import drop_members, nullify_where
 from panelkit.operators.joins import align_facts, enrich
 
 KEYS = ["state", "year"]
@@ -133,3 +134,22 @@ def panel_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return changed.join(old, KEYS, "left").select(
         *KEYS, F.coalesce("change", F.lit("inserted")).alias("change"), "admissions_before", "admissions_after",
         "index_before", "index_after")
+
+
+def trusted_panel(panel: DataFrame, arrests: DataFrame, distrusted: DataFrame, incomparable: DataFrame,
+                  source: str = "ASR") -> DataFrame:
+    """The panel after its source-quality decisions, with rates and index worked out again.
+
+    Arrest counts that a ``distrusted`` state has from ``source`` are blanked;
+    their rows stay. ``incomparable`` states have no comparable treatment data
+    and are removed. ``arrests`` names the source of each state-year; the other
+    two tables have one column ``state``.
+    """
+    marked = (drop_members(panel, "state", incomparable).join(arrests.select(*KEYS, "source"), KEYS, "left")
+              .join(distrusted.select("state", F.lit(True).alias("__distrusted")), "state", "left"))
+    marked = marked.withColumn("blanked", F.coalesce(F.col("__distrusted") & (F.col("source") == source)
+                                                     & F.col("drug_arrests").isNotNull(), F.lit(False)))
+    counted = nullify_where(marked, "drug_arrests", F.col("blanked")).withColumn(
+        "arrest_rate", rate_per("drug_arrests", "population"))
+    return counted.withColumn("criminalization_index", ratio_index("arrest_rate", "treatment_rate")).select(
+        *KEYS, "source", "drug_arrests", "arrest_rate", "treatment_rate", "criminalization_index", "blanked")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,15 @@ def entity_scorecard(analysis: DataFrame, jurisdictions: DataFrame) -> DataFrame
                          F.col("rank").cast("int"))
 
 
+def ranking_sensitivity(scorecards: Mapping[str, DataFrame], baseline: str) -> DataFrame:
+    """Mean index, orientation and rank of each state under several exclusion lists, and its rank shift from ``baseline``."""
+    ranked = stitch_sources([card.select(F.lit(name).alias("exclusion_list"), "state", "avg_index", "orientation", "rank")
+                             for name, card in scorecards.items()])
+    usual = scorecards[baseline].select("state", F.col("rank").alias("__usual"))
+    return ranked.join(usual, "state", "left").withColumn("rank_shift", F.col("rank") - F.col("__usual")).select(
+        "exclusion_list", "state", "avg_index", "orientation", "rank", "rank_shift")
+
+
 def orientation_counts(scorecard: DataFrame) -> DataFrame:
     """States on each side of the index threshold and their share of all scorecard rows."""
     counts = scorecard.groupBy("orientation").agg(F.count(F.lit(1)).alias("states"))

@@ -2,25 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Texts that stand for a missing value in delimited files, beside the empty one.
+MISSING_TOKENS = ("#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A",
+                  "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+# Quotes are doubled inside quoted values, which may hold line breaks; outer spaces belong to a value.
+CSV_OPTIONS = {"header": "true", "mode": "PERMISSIVE", "multiLine": "true", "quote": '"', "escape": '"', "lineSep": "\n",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def known(col: str, missing: Sequence[str] = MISSING_TOKENS) -> Column:
+    """A text column without the empty text and the tokens that stand for a missing value."""
+    return F.when(~F.col(f"`{col}`").isin("", *missing), F.col(f"`{col}`"))
 
 
 def scan_csv(spark: SparkSession, path: str | list[str], schema: StructType | str | None = None,
-             na_values: tuple[str, ...] = ("", "NA", "N/A", "NaN", "null")) -> DataFrame:
+             missing: Sequence[str] = MISSING_TOKENS) -> DataFrame:
     """Read headered CSV; a declared ``schema`` binds by position, otherwise types are inferred.
 
-    Empty fields and the usual missing-value tokens become null before types
-    are inferred, so a numeric column that holds ``NA`` stays numeric.
+    Empty fields and missing-value tokens become null before types are
+    inferred, so a numeric column that holds ``NA`` stays numeric. A file is
+    read by one task, since quoted values may hold line breaks.
     """
-    reader = spark.read.option("header", "true").option("mode", "PERMISSIVE")
+    reader = spark.read.options(**CSV_OPTIONS)
     df = (reader.schema(schema) if schema is not None else reader).csv(path)
-    df = df.select(*[F.when(~F.col(f"`{name}`").isin(*na_values), F.col(f"`{name}`")).alias(name) if kind == "string"
-                     else F.col(f"`{name}`") for name, kind in df.dtypes])
+    df = df.select(*[known(name, missing).alias(name) if kind == "string" else F.col(f"`{name}`") for name, kind in df.dtypes])
     return df if schema is not None or not df.columns else infer_types(df)
 
 
@@ -34,15 +45,18 @@ def infer_types(df: DataFrame, types: tuple[str, ...] = ("bigint", "double", "bo
     return df.select(*[F.col(n).cast(t).alias(name) for n, t, name in zip(names, kinds, df.columns)])
 
 
-def scan_csv_columns(spark: SparkSession, path: str | list[str], types: Mapping[str, str]) -> DataFrame:
+def scan_csv_columns(spark: SparkSession, path: str | list[str], types: Mapping[str, str],
+                     missing: Sequence[str] = MISSING_TOKENS, file_path: str | None = None) -> DataFrame:
     """Read only the named columns of a wide headered CSV and cast each to its type.
 
-    The file is read as strings and columns are picked by header name (a CSV
-    schema would bind by position); the projection prunes the rest. Values that
-    do not parse as the declared type become null.
+    Files are read as text and columns are picked by header name (a CSV schema
+    would bind by position); the projection prunes the rest. Missing-value
+    tokens and values that do not parse as the declared type become null.
+    ``file_path`` names an extra column for the file that a row came from.
     """
-    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
-    return raw.select(*[F.col(f"`{name}`").try_cast(dtype).alias(name) for name, dtype in types.items()])
+    raw = spark.read.options(**CSV_OPTIONS).csv(path)
+    source = [F.col("_metadata.file_path").alias(file_path)] if file_path else []
+    return raw.select(*source, *[known(name, missing).try_cast(dtype).alias(name) for name, dtype in types.items()])
 
 
 def scan_manifest(spark: SparkSession, manifest: DataFrame, reader: Callable[[list[str]], DataFrame],

@@ -73,6 +73,35 @@ def parse_agency_lines(lines: DataFrame, line_col: str = "line", min_length: int
                     .alias("counter_total")))
 
 
+def raw_lines(spark: SparkSession, path: str | list[str], folders: str = "") -> DataFrame:
+    """Lines of text files as bytes (``line``), with their file and their place in its split (``block__``, ``row__``).
+
+    Only a line feed ends a line; a carriage return is part of it. ``folders``
+    declares the columns that folders named ``<column>=<value>`` stand for.
+    """
+    schema = ", ".join(filter(None, ["value string", folders]))
+    read = spark.read.schema(schema).option("lineSep", "\n").text(path)
+    return read.select(*[c for c in read.columns if c != "value"], F.col("_metadata.file_path").alias("file_path"),
+                       F.col("_metadata.file_block_start").alias("block__"),
+                       F.monotonically_increasing_id().alias("row__"), F.col("value").cast("binary").alias("line"))
+
+
+def split_positions(lines: DataFrame, *extra: Column, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row for each split of each file: its first row, its number of lines and that of all splits before it.
+
+    ``extra`` aggregates are worked out in the same pass; ``keep`` names columns that a file has one value of.
+    """
+    splits = lines.groupBy(*keep, "file_path", "block__").agg(
+        F.min("row__").alias("first__"), F.count(F.lit(1)).alias("lines__"), *extra)
+    earlier = Window.partitionBy("file_path").orderBy("block__").rowsBetween(Window.unboundedPreceding, -1)
+    return splits.withColumn("before__", F.coalesce(F.sum("lines__").over(earlier), F.lit(0)))
+
+
+def line_number(row: str = "row__") -> Column:
+    """1-based position in the file of a line's ``row`` beside the columns of ``split_positions``."""
+    return F.col("before__") + F.col(row) - F.col("first__") + 1
+
+
 def scan_lines(spark: SparkSession, path: str | list[str], encoding: str = "ISO-8859-1") -> DataFrame:
     """Read text files as ``(file_path, line_no, text)`` rows decoded with ``encoding``.
 
@@ -80,16 +109,9 @@ def scan_lines(spark: SparkSession, path: str | list[str], encoding: str = "ISO-
     line's position within its split comes from the scan, and each split
     starts where the counts of the earlier ones end, so no task holds a file.
     """
-    raw = (spark.read.text(path)
-           .select(F.col("_metadata.file_path").alias("file_path"),
-                   F.col("_metadata.file_block_start").alias("block__"),
-                   F.monotonically_increasing_id().alias("row__"),
-                   F.decode(F.col("value").cast("binary"), encoding).alias("text")))
-    splits = raw.groupBy("file_path", "block__").agg(F.min("row__").alias("first__"), F.count(F.lit(1)).alias("lines__"))
-    earlier = Window.partitionBy("file_path").orderBy("block__").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("before__", F.coalesce(F.sum("lines__").over(earlier), F.lit(0)))
-    return (raw.join(splits, ["file_path", "block__"])
-            .select("file_path", (F.col("before__") + F.col("row__") - F.col("first__") + 1).alias("line_no"), "text"))
+    raw = raw_lines(spark, path)
+    return (raw.join(split_positions(raw), ["file_path", "block__"])
+            .select("file_path", line_number().alias("line_no"), F.decode("line", encoding).alias("text")))
 
 
 def scan_fixed_width(spark: SparkSession, path: str | list[str], layout: Mapping[str, tuple[int, int]],
