@@ -9,10 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from panelkit.sources.sinks import write_and_read
+from pyspark.sql.types import ArrayType
 
 # Each separator cuts the text at one level; joining the parts with it restores the text.
 SECTION, PARAGRAPH, SENTENCE = "\n\n", "\n", "(?<=[.!?]) "
@@ -82,19 +81,30 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", merkle_fingerprint("text").alias("fingerprint"))
 
 
-def neighbours(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """``key``, the previous key and its ``value`` for every row in ascending order of ``key``, as a ring.
+def range_number(key: Column, starts: Column, size: int) -> Column:
+    """How many of ``size`` ascending ``starts`` are not above ``key``, found by halving; 0 for a null key."""
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(size.bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(starts, at + step - 1) <= key, at + step).otherwise(at))
+
+
+def in_ranges(rows: DataFrame, key: str, size: int = 1000) -> DataFrame:
+    """``rows`` with ``range__``, so that a row's follower in ascending order of ``key`` is in its own range.
 
-    Rows are dealt out by ranges of the key and compared within a range; only
-    each range's last row meets the other ranges. Null keys are left out.
+    A range has about ``size`` rows (more beyond ten million rows, as there are
+    at most 10,000 ranges), followed by a copy of the next range's first row;
+    the very first row follows the last one. Copies are marked by ``copy__``
+    and sort behind the other rows. Only keys are read to find the ranges, so
+    wide rows move once, when a window sorts each range. Rows with a null key
+    have a range of their own, whose last row has no follower.
     """
-    placed = write_and_read(rows.select(key, value).filter(F.col(key).isNotNull()).repartitionByRange(key)
-                            .withColumn("range__", F.spark_partition_id()), "key_ranges")
-    ends = placed.groupBy("range__").agg(F.max(F.struct(key, value)).alias("last__"))
-    ranges = Window.orderBy("range__")  # one row per range
-    every = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ends = ends.select("range__", F.coalesce(F.lag("last__").over(ranges), F.last("last__").over(every)).alias("end__"))
-    before = F.lag(F.struct(key, value)).over(Window.partitionBy("range__").orderBy(key))
-    return (placed.withColumn("before__", before).join(F.broadcast(ends), "range__")
-            .withColumn("before__", F.coalesce("before__", "end__"))
-            .select(key, F.col("before__")[key].alias("previous"), F.col("before__")[value].alias("previous_value")))
+    kind = rows.schema[key].dataType
+    count = min(10_000, 1 + rows.count() // size)
+    found = (rows.select(key).filter(F.col(key).isNotNull()).repartitionByRange(count, key)
+             .groupBy(F.spark_partition_id()).agg(F.min(key).alias("start")).orderBy("start").collect())
+    starts = F.array(*[F.lit(r["start"]) for r in found]).cast(ArrayType(kind))
+    placed = rows.withColumn("range__", range_number(F.col(key), starts, len(found)))
+    before = F.when(F.col("range__") == 1, len(found)).otherwise(F.col("range__") - 1)
+    begins = F.get(starts, F.col("range__") - 1) == F.col(key)
+    homes = F.array_compact(F.array(F.struct(F.col("range__").alias("range__"), F.lit(False).alias("copy__")),
+                                    F.when(begins, F.struct(before.alias("range__"), F.lit(True).alias("copy__")))))
+    return placed.withColumn("home__", F.explode(homes)).select(*rows.columns, "home__.*")

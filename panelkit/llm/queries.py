@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.llm import (bpe, decontamination, divergence, language, licenses, merkle, secrets, sharding, simhash,
@@ -63,18 +63,18 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Merkle fingerprints of every document and of an edited copy that ends like the next document begins."""
     docs = (documents(spark, root).withColumn("text", F.coalesce("text", F.lit("")))
             .withColumn("n_chars", F.char_length("text").cast("long")))
-    ring = merkle.neighbours(docs, "doc_id", "n_chars")
-    placed = (docs.withColumn("fingerprint", merkle.merkle_fingerprint("text")).join(ring, "doc_id"))
-    heads = placed.select(F.col("previous").alias("doc_id"), F.col("fingerprint").alias("next_fingerprint"),
-                          F.expr("substring(text, 1, int(previous_value div 2))").alias("head"))
-    kept = placed.select("doc_id", "n_chars", "fingerprint",
-                         F.expr("substring(text, 1, int(n_chars - n_chars div 2))").alias("kept"))
-    edited = (kept.join(heads, "doc_id").withColumn("edited", F.concat("kept", "head"))
-              .select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
-                      merkle.merkle_fingerprint("edited").alias("edited_fingerprint"), "next_fingerprint"))
-    return edited.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-                         merkle.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
-                         merkle.likeness("fingerprint", "next_fingerprint").alias("near_next"))
+    order = Window.partitionBy("range__").orderBy("copy__", "doc_id")
+    half = F.expr("int(n_chars div 2)")
+    edited = merkle.in_ranges(docs, "doc_id").withColumn("next", F.lead("text").over(order)).select(
+        "range__", "copy__", "doc_id", "n_chars", merkle.merkle_fingerprint("text").alias("fingerprint"),
+        F.concat(F.substr("text", F.lit(1), F.col("n_chars").cast("int") - half),
+                 F.coalesce(F.substr("next", F.lit(1), half), F.lit(""))).alias("edited"))
+    printed = edited.select("range__", "copy__", "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
+                            merkle.merkle_fingerprint("edited").alias("edited_fingerprint"))
+    return printed.withColumn("next", F.lead("fingerprint").over(order)).filter(~F.col("copy__")).select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        merkle.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+        merkle.likeness("fingerprint", "next").alias("near_next"))
 
 
 def license_notices(spark: SparkSession, root: str) -> DataFrame:

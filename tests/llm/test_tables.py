@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 import xxhash
 from corpora import documents, prose, sample_texts
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from panelkit.llm import merkle, sharding, simhash
@@ -67,10 +68,13 @@ def test_fingerprints_tell_texts_apart_and_locate_edits(spark):
 
 
 def test_neighbours_form_a_ring(spark):
-    rows = spark.createDataFrame([(k, k * 10) for k in (5, 1, 9, 3, 7)], "k long, v long").repartition(4)
-    got = sorted(map(tuple, merkle.neighbours(rows, "k", "v").collect()))
-    assert got == [(1, 9, 90), (3, 1, 10), (5, 3, 30), (7, 5, 50), (9, 7, 70)]
-    assert [tuple(r) for r in merkle.neighbours(rows.filter("k = 5"), "k", "v").collect()] == [(5, 5, 50)]
+    rows = spark.createDataFrame([(k, 10 * k) for k in (5, 1, 9, 3, 7)] + [(None, 0)], "k long, v long").repartition(3)
+    order = Window.partitionBy("range__").orderBy("copy__", "k")
+    for size in (1, 2, 100):
+        after = merkle.in_ranges(rows, "k", size).withColumn("next", F.lead("k").over(order)).filter("not copy__")
+        assert sorted(map(tuple, after.filter("k is not null").select("k", "next", "v").collect())) == [
+            (1, 3, 10), (3, 5, 30), (5, 7, 50), (7, 9, 70), (9, 1, 90)]
+        assert after.filter("k is null").count() == 1
 
 
 def test_a_new_shard_takes_rows_only_into_itself(spark):
