@@ -16,11 +16,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
 BASE, SALTS = 0x9E3779B97F4A7C15, (0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 # Base of the second hash of a window.
@@ -156,13 +157,42 @@ def seems_repeated(anchor: np.ndarray, sketch: np.ndarray) -> np.ndarray:
 
 
 def _candidates(units: Units, sketch, schema: pa.Schema):
-    """Partition function: documents to their windows that the sketch takes for repeated."""
+    """Partition function: documents to their windows that the sketch takes for repeated.
+
+    Of equal windows in one task, only those in the document with the smallest
+    id are sent on: all others are known to repeat it, and leave the task as
+    unbroken stretches of starts. A passage that every document holds thus
+    takes few rows.
+    """
+
+    def flush(ids, copies, rows, starts, hashes) -> pa.RecordBatch:
+        ids, copies, row, start = pa.concat_arrays(ids), pa.concat_arrays(copies), np.concatenate(rows), np.concatenate(starts)
+        window, check = np.concatenate(hashes, axis=1)
+        rank = pc.rank(ids, tiebreaker="dense").to_numpy().astype(np.int64)[row]
+        order = np.lexsort((rank, check, window))
+        row, start, window, check, rank = (x[order] for x in (row, start, window, check, rank))
+        begin = np.flatnonzero(np.append(True, (window[1:] != window[:-1]) | (check[1:] != check[:-1])))
+        known = rank > np.repeat(rank[begin], np.diff(np.append(begin, len(rank))))
+        own, at = row[known], start[known]
+        order = np.lexsort((at, own))
+        own, at = own[order], at[order]
+        first = np.append(True, (own[1:] != own[:-1]) | (at[1:] != at[:-1] + 1))[:len(at)]
+        last = np.append(first[1:], True)[:len(at)]
+        row, stretches = np.concatenate((row[~known], own[first])), int(first.sum())
+        spread = mixed(np.arange(stretches, dtype=np.uint64)).view(np.int64)  # these rows go anywhere
+        take = pa.array(row)
+        return pa.RecordBatch.from_arrays(
+            [ids.take(take), copies.take(take), pa.array(np.concatenate((start[~known], at[first])), pa.int32()),
+             pa.array(np.concatenate((start[~known], at[last])) + 1, pa.int32()),
+             pa.array(np.concatenate((window[~known], spread))), pa.array(np.concatenate((check[~known], spread))),
+             pa.array(np.arange(len(row)) >= len(row) - stretches)], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = sketch.value
+        bits, held, before, n = sketch.value, ([], [], [], [], []), 0, 0
         for batch in batches:
-            rows, starts, hashes, n = [], [], [], 0
-            for i, text in enumerate(batch.column(2).cast(pa.binary())):
+            held[0].append(batch.column(0))
+            held[1].append(batch.column(1))
+            for i, text in enumerate(batch.column(2).cast(pa.binary()), before):
                 cut = units.cut(text.as_py() or b"")
                 anchor = anchors(cut, units.gram, units.window)
                 first = heads(anchor)
@@ -171,27 +201,21 @@ def _candidates(units: Units, sketch, schema: pa.Schema):
                 chosen = np.repeat(seems_repeated(anchor[first], bits), np.diff(np.append(first, len(anchor))))
                 at = np.flatnonzero(chosen)
                 if len(at):
-                    rows.append(np.full(len(at), i))
-                    starts.append(at)
-                    hashes.append(np.stack((run_hashes(cut, units.window)[at],
-                                            run_hashes(mixed(cut), units.window, CHECK_BASE)[at])).view(np.int64))
+                    held[2].append(np.full(len(at), i))
+                    held[3].append(at)
+                    held[4].append(np.stack((run_hashes(cut, units.window)[at],
+                                             run_hashes(mixed(cut), units.window, CHECK_BASE)[at])).view(np.int64))
                     n += len(at)
-                if n >= CHUNK:
-                    yield _rows(batch, rows, starts, hashes, schema)
-                    rows, starts, hashes, n = [], [], [], 0
-            if rows:
-                yield _rows(batch, rows, starts, hashes, schema)
+            before += len(batch)
+            if n >= CHUNK:
+                yield flush(*held)
+                held, before, n = ([], [], [], [], []), 0, 0
+        if n:
+            yield flush(*held)
 
     return run
 
 
-def _rows(batch, rows, starts, hashes, schema) -> pa.RecordBatch:
-    row, (window, check) = pa.array(np.concatenate(rows)), np.concatenate(hashes, axis=1)
-    return pa.RecordBatch.from_arrays([batch.column(0).take(row), batch.column(1).take(row),
-                                       pa.array(np.concatenate(starts), pa.int32()),
-                                       pa.array(window, pa.int64()), pa.array(check, pa.int64())], schema=schema)
-
-
 def repeated_windows(docs: DataFrame, units: Units) -> DataFrame:
     """``doc_id, copy, spans``: where windows begin that also begin in a document with a smaller id.
 
@@ -204,12 +228,12 @@ def repeated_windows(docs: DataFrame, units: Units) -> DataFrame:
     docs = docs.select("doc_id", "copy", "text").filter(F.col("doc_id").isNotNull())
     sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, units))
     schema = StructType([docs.schema["doc_id"], docs.schema["copy"], StructField("start", IntegerType()),
-                         StructField("window", LongType()), StructField("check", LongType())])
+                         StructField("stop", IntegerType()), StructField("window", LongType()),
+                         StructField("check", LongType()), StructField("known", BooleanType())])
     windows = docs.mapInArrow(_candidates(units, sketch, to_arrow_schema(schema)), schema)
-    shared = (windows.groupBy("window", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .filter(F.col("first") < F.col("last")).select("window", "check", "first"))
-    return (windows.join(shared, ["window", "check"]).filter(F.col("first") < F.col("doc_id")).groupBy("doc_id", "copy")
-            .agg(F.collect_list(F.struct("start", (F.col("start") + 1).alias("stop"))).alias("spans")))
+    first = F.min(F.when(~F.col("known"), F.col("doc_id"))).over(Window.partitionBy("window", "check"))
+    return (windows.withColumn("first", first).filter(F.col("known") | (F.col("first") < F.col("doc_id")))
+            .groupBy("doc_id", "copy").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
 
 
 def covered(starts: np.ndarray, stops: np.ndarray, n: int, window: int) -> np.ndarray:
