@@ -23,13 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from panelkit.llm.repeats import CHUNK, Units, anchors, byte_units, heads, repeated_cells, seems_repeated
+from panelkit.llm.repeats import Units, anchors, byte_units, heads, repeated_cells, seems_repeated
 from panelkit.sources.sinks import write_and_read
 
 WINDOW = 50
 UNITS = Units(byte_units, gram=24, window=WINDOW)
 # Windows in a piece at most: one anchor cannot reach over more, except in periodic text, which is cut.
 REACH = WINDOW - UNITS.gram + 1
+# Distinct pieces that a task holds before it sends them on; each takes at most REACH + WINDOW bytes.
+HELD = 200_000
 # Distinct pieces in one index, and of one anchor; the windows of an anchor with more are compared by a plain grouping.
 BLOCK, CROWDED = 8_000, 10_000
 
@@ -193,7 +195,7 @@ def _pieces(sketch):
     """Partition function: documents to their distinct pieces, each with its smallest and largest holder.
 
     A piece that many documents of a task hold leaves the task once for every
-    ``CHUNK`` pieces, so a passage found everywhere does not crowd the shuffle.
+    ``HELD`` pieces, so a passage found everywhere does not crowd the shuffle.
     """
 
     def flush(held: dict) -> pa.RecordBatch:
@@ -210,7 +212,7 @@ def _pieces(sketch):
                     piece = text[start:stop]
                     _, first, last = held.get(piece, (anchor, doc_id, doc_id))
                     held[piece] = anchor, min(first, doc_id), max(last, doc_id)
-                if len(held) >= CHUNK:
+                if len(held) >= HELD:
                     yield flush(held)
                     held = {}
         if held:
