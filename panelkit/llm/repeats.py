@@ -170,13 +170,11 @@ def _candidates(units: Units, sketch, schema: pa.Schema):
         window, check = np.concatenate(hashes, axis=1)
         rank = pc.rank(ids, tiebreaker="dense").to_numpy().astype(np.int64)[row]
         order = np.lexsort((rank, check, window))
-        row, start, window, check, rank = (x[order] for x in (row, start, window, check, rank))
-        begin = np.flatnonzero(np.append(True, (window[1:] != window[:-1]) | (check[1:] != check[:-1])))
-        known = rank > np.repeat(rank[begin], np.diff(np.append(begin, len(rank))))
+        begin = np.flatnonzero(np.append(True, (np.diff(window[order]) != 0) | (np.diff(check[order]) != 0)))
+        known = np.empty(len(order), bool)
+        known[order] = rank[order] > np.repeat(rank[order][begin], np.diff(np.append(begin, len(order))))
         own, at = row[known], start[known]
-        order = np.lexsort((at, own))
-        own, at = own[order], at[order]
-        first = np.append(True, (own[1:] != own[:-1]) | (at[1:] != at[:-1] + 1))[:len(at)]
+        first = np.append(True, (np.diff(own) != 0) | (np.diff(at) != 1))[:len(at)]
         last = np.append(first[1:], True)[:len(at)]
         row, stretches = np.concatenate((row[~known], own[first])), int(first.sum())
         spread = mixed(np.arange(stretches, dtype=np.uint64)).view(np.int64)  # these rows go anywhere

@@ -76,9 +76,9 @@ def without_spans(docs: DataFrame, find: Callable[[DataFrame], DataFrame], windo
     judge = F.arrow_udf(apply, "n_units bigint, n_removed bigint, n_spans bigint, kept binary").asNondeterministic()
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("copy"))
     merged = F.arrow_udf(merge_spans, "array<struct<start:int,stop:int>>")
-    # As a written table the spans have a known size: where they are few, Spark joins them without moving the texts.
+    # Spans grow with the documents, so they are never broadcast.
     spans = write_and_read(find(docs).withColumn("spans", merged("spans")), "repeated_spans")
-    return (docs.join(spans, ["doc_id", "copy"], "left")
+    return (docs.join(spans.hint("merge"), ["doc_id", "copy"], "left")
             .select("doc_id", judge("text", "spans").alias("r")).select("doc_id", "r.*"))
 
 
