@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,7 @@ CHECK_BASE = 0xD6E8FEB86659FD93
 CELL_BITS, PART_BITS = 27, 11
 # Anchors sketched, and windows sent on, before a task hands over what it has.
 CHUNK = 1 << 20
+KEPT_POWERS = 1 << 16
 PART_CELLS = 1 << CELL_BITS - PART_BITS
 
 
@@ -49,25 +50,41 @@ def word_units(text: bytes) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
-def byte_units(text: bytes) -> np.ndarray:
-    return mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))[np.frombuffer(text, np.uint8)]
-
-
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread every bit of each value over the whole word."""
     x = (x ^ x >> np.uint64(31)) * np.uint64(SALTS[0])
     return x ^ x >> np.uint64(29)
 
 
+BYTE_UNITS = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
+
+
+def byte_units(text: bytes) -> np.ndarray:
+    return BYTE_UNITS[np.frombuffer(text, np.uint8)]
+
+
+@cache
+def usual_powers(base: int, sign: int) -> np.ndarray:
+    return np.cumprod(np.full(KEPT_POWERS, pow(base, sign, 1 << 64), np.uint64))
+
+
+def powers(base: int, sign: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base``, or of its inverse, modulo 2**64; those for usual texts are worked out once."""
+    if n <= KEPT_POWERS:
+        return usual_powers(base, sign)[:n]
+    return np.cumprod(np.full(n, pow(base, sign, 1 << 64), np.uint64))
+
+
 def run_hashes(units: np.ndarray, length: int, base: int = BASE) -> np.ndarray:
     """Polynomial hash of every run of ``length`` units, modulo 2**64."""
     n = len(units) - length + 1
     if n < 1:
         return np.zeros(0, np.uint64)
-    powers = np.cumprod(np.full(len(units), base, np.uint64))
-    back = np.cumprod(np.full(n, pow(base, -1, 1 << 64), np.uint64))
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(units * powers)))
-    return mixed((sums[length:] - sums[:-length]) * back)
+    sums = np.cumsum(units * powers(base, 1, len(units)))
+    out = sums[length - 1:].copy()
+    out[1:] -= sums[:n - 1]
+    out *= powers(base, -1, n)
+    return mixed(out)
 
 
 def anchors(units: np.ndarray, gram: int, window: int) -> np.ndarray:
@@ -85,18 +102,18 @@ def heads(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1]))) if len(values) else np.zeros(0, int)
 
 
-def cells(anchor: np.ndarray) -> Iterator[np.ndarray]:
-    """The cell of each anchor in every row of the sketch."""
-    for salt in SALTS:
-        yield mixed(anchor * np.uint64(salt)) >> np.uint64(64 - CELL_BITS)
+def cells(anchor: np.ndarray, salt: int) -> np.ndarray:
+    """The cell of each anchor in the row of the sketch that ``salt`` stands for."""
+    return mixed(anchor * np.uint64(salt)) >> np.uint64(64 - CELL_BITS)
 
 
 def _sketch(units: Units):
     """Partition function: documents to the cells they count in, by part of the sketch."""
 
     def flush(found: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        for row, cell in enumerate(cells(np.concatenate(found))):
-            cell, count = np.unique(cell, return_counts=True)
+        anchor = np.concatenate(found)
+        for row, salt in enumerate(SALTS):
+            cell, count = np.unique(cells(anchor, salt), return_counts=True)
             part, at = cell >> np.uint64(CELL_BITS - PART_BITS), (cell & np.uint64(PART_CELLS - 1)).astype("<u2")
             edges = [*heads(part).tolist(), len(part)]
             yield pa.RecordBatch.from_pylist([{"part": row << PART_BITS | int(part[a]), "cells": at[a:b].tobytes(),
@@ -152,8 +169,13 @@ def repeated_cells(docs: DataFrame, units: Units) -> np.ndarray:
 
 def seems_repeated(anchor: np.ndarray, sketch: np.ndarray) -> np.ndarray:
     """Whether the sketch counts each anchor in two or more documents."""
-    return reduce(np.logical_and, ((bits[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                                   for bits, cell in zip(sketch, cells(anchor))))
+    at = np.arange(len(anchor))
+    for bits, salt in zip(sketch, SALTS):  # most single anchors already fail in the first row
+        cell = cells(anchor[at], salt)
+        at = at[(bits[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8)) & 1 == 1]
+    out = np.zeros(len(anchor), bool)
+    out[at] = True
+    return out
 
 
 def _candidates(units: Units, sketch, schema: pa.Schema):

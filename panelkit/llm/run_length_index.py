@@ -74,6 +74,7 @@ class RunLengthIndex:
     starts: np.ndarray  # first row of each run
     ends: np.ndarray  # last row of each run
     follow: np.ndarray  # where the first row of each run leads one symbol further left
+    entered: np.ndarray  # the run that holds this row
     places: np.ndarray  # runs by symbol and position, as symbol * number of runs + run
     symbols: np.ndarray
     first_place: np.ndarray  # text position sampled at the first and last row of each run
@@ -85,11 +86,15 @@ class RunLengthIndex:
         """The index, and the text (row of ``texts``) behind each of its rows."""
         inside = np.arange(texts.shape[1]) < lengths[:, None]
         texts = np.pad(np.where(inside, texts.astype(np.uint16) + np.uint16(1), np.uint16(0)), ((0, 0), (0, 1)))
-        width, reach, own = texts.shape[1], 4, int(texts.size).bit_length()
-        key = texts.astype(np.uint64)
+        width, own = texts.shape[1], int(texts.size).bit_length()
+        # Numbering only the symbols that occur lets the first sort compare as many of them as fit one value.
+        codes = np.cumsum(np.append(False, np.bincount(texts.ravel(), minlength=2)[1:] > 0)).astype(np.uint64)
+        bits = int(codes[-1]).bit_length()
+        reach, coded = min(max((64 - own) // bits, 1), window - 1), codes[texts]
+        key = coded
         for i in range(1, reach):
-            key = key << np.uint64(9) | _ahead(texts, i)
-        ranks, order = _ranked(key, 9 * reach)
+            key = key << np.uint64(bits) | _ahead(coded, i)
+        ranks, order = _ranked(key, bits * reach)
         halves = None
         while reach < width or halves is None:
             if 2 * reach >= window and halves is None:  # two overlapping ranks tell windows apart
@@ -106,7 +111,7 @@ class RunLengthIndex:
         follow = np.empty(len(starts), np.int64)
         follow[by_symbol] = np.cumsum(sizes[by_symbol]) - sizes[by_symbol]
         group = np.where(left[at] >= window, halves.ravel()[at].astype(np.int64), -1 - np.arange(len(at)))
-        index = cls(texts, starts, ends, follow, symbols[by_symbol] * len(starts) + by_symbol, symbols,
+        index = cls(texts, starts, ends, follow, np.searchsorted(starts, follow, "right") - 1, symbols[by_symbol] * len(starts) + by_symbol, symbols,
                     at[starts], at[ends], heads(group))
         return index, at // width
 
@@ -122,13 +127,14 @@ class RunLengthIndex:
         """Stream the texts through the index: ``text, start, index row, match length`` for one start of each at a time."""
         width, runs = self.texts.shape[1], len(self.starts)
         text = np.arange(len(lengths))
-        row, place, length = np.zeros(len(text), np.int64), np.full(len(text), self.first_place[0]), np.zeros(len(text), int)
+        row, run, length = np.zeros(len(text), np.int64), np.zeros(len(text), np.int64), np.zeros(len(text), np.int64)
+        place = np.full(len(text), self.first_place[0])
         for step in range(int(lengths.max(initial=0))):
             going = lengths[text] > step
-            text, row, place, length = text[going], row[going], place[going], length[going]
+            if not going.all():
+                text, row, run, place, length = text[going], row[going], run[going], place[going], length[going]
             start = lengths[text] - 1 - step
             wanted = self.texts[text, start].astype(np.int64)
-            run = np.searchsorted(self.starts, row, "right") - 1
             away = np.flatnonzero(self.symbols[run] != wanted)
             if len(away):
                 own, here = text[away] * width + start[away] + 1, length[away]
@@ -145,6 +151,9 @@ class RunLengthIndex:
                 place[away] = np.where(higher, self.last_place[above], self.first_place[below])
                 length[away] = np.maximum(up, down)
             row, place, length = self.follow[run] + row - self.starts[run], place - 1, length + 1
+            run = self.entered[run]  # mostly the right one: rows that stand together stay together
+            beyond = np.flatnonzero(row > self.ends[run])
+            run[beyond] = np.searchsorted(self.starts, row[beyond], "right") - 1
             yield text, start, row, length
 
 
@@ -154,11 +163,11 @@ def earliest_holders(pieces: list[bytes], holders: np.ndarray) -> np.ndarray:
     width = int(lengths.max())
     texts = np.frombuffer(b"".join(p.ljust(width, b"\0") for p in pieces), np.uint8).reshape(-1, width)
     index, owner = RunLengthIndex.build(texts, lengths, WINDOW)
-    least = np.minimum.reduceat(holders[owner], index.classes)
+    least = np.repeat(np.minimum.reduceat(holders[owner], index.classes), np.diff(np.append(index.classes, len(owner))))
     out = np.full((len(pieces), width - WINDOW + 1), np.iinfo(np.int64).max)
     for text, start, row, length in index.matches(lengths):
         long = length >= WINDOW
-        out[text[long], start[long]] = least[np.searchsorted(index.classes, row[long], "right") - 1]
+        out[text[long], start[long]] = least[row[long]]
     return out
 
 
