@@ -14,7 +14,7 @@ import binascii
 import json
 import re
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,64 +41,74 @@ PADDING = re.compile(r"={0,2}")
 PEM_FILE = re.compile(r"-----BEGIN (?:[A-Z]++ )*?PRIVATE KEY-----[^-]++-----END (?:[A-Z]++ )*?PRIVATE KEY-----\s*+")
 # "PRIVATE KEY-----" in base64, for each of its three places in a group of three bytes.
 ENCODED_MARKS = ("UFJJVkFURSBLRVktLS0tL", "BSSVZBVEUgS0VZLS0tLS", "QUklWQVRFIEtFWS0tLS0t")
+# Fields in a private key at most, those of PKCS#1 with more than two primes.
+MOST_FIELDS = 10
 # Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "private_key", "signed_token")
 
 
-def der_items(data: bytes) -> list[tuple[int, bytes]] | None:
-    """The tag and content of each DER value in ``data``, or None if their lengths do not fill it exactly."""
-    items, at = [], 0
-    while at < len(data):
-        if at + 2 > len(data):
-            return None
-        tag, length, at = data[at], data[at + 1], at + 2
-        if length & 0x80:
-            width = length & 0x7F
-            if not 1 <= width <= 4 or at + width > len(data):
-                return None
-            length, at = int.from_bytes(data[at:at + width]), at + width
-        if at + length > len(data):
+# Bytes ``first`` to ``last`` of a decoded value; fewer where it ends or stops being encoded.
+Reader = Callable[[int, int], bytes]
+
+
+def der_items(read: Reader, at: int, stop: int) -> list[tuple[int, int, int]] | None:
+    """Tag, first and last byte of the DER values from ``at`` to ``stop``.
+
+    None if their lengths do not fill the space exactly, or if there are more than any key has.
+    """
+    items = []
+    while at < stop and len(items) < MOST_FIELDS:
+        head = read(at, min(at + 6, stop))
+        width = head[1] & 0x7F if head[1:2] >= b"\x80" else 0
+        if len(head) < 2 + width or width > 4 or head[1] == 0x80:
             return None
-        items.append((tag, data[at:at + length]))
+        at += 2 + width
+        length = int.from_bytes(head[2:2 + width]) if width else head[1]
+        items.append((head[0], at, at + length))
         at += length
-    return items
-
-
-def is_private_key(data: bytes) -> bool:
-    """Whether ``data`` is a private key: OpenSSH, or DER as PKCS#1, PKCS#8 or SEC 1 nest it."""
-    if data.startswith(OPENSSH):
-        at = len(OPENSSH)
-        for _ in range(3):  # cipher, derivation and its options, each behind its length
-            at += 4 + int.from_bytes(data[at:at + 4])
-        return at + 4 <= len(data) and int.from_bytes(data[at:at + 4]) >= 1
-    outer = der_items(data) if data[:1] == b"\x30" else None
-    fields = der_items(outer[0][1]) if outer and len(outer) == 1 else None
-    if not fields or fields[0][0] != 2 or len(fields[0][1]) != 1:
-        return False
-    tags = [tag for tag, _ in fields]
-    integers = len(tags) >= 9 and tags[:9] == [2] * 9
-    wrapped = len(tags) >= 3 and tags[1:3] == [0x30, 4] and bool(der_items(fields[1][1]))
-    curve = len(tags) >= 2 and tags[1] == 4 and fields[0][1] == b"\1" and len(fields[1][1]) in (24, 28, 32, 48, 66)
-    return integers or wrapped or curve
+    return items if at == stop else None
 
 
-def der_size(head: bytes) -> int:
-    """Length of the DER sequence that starts with ``head``; 0 if its first item is no version number."""
+def der_key_size(read: Reader) -> int:
+    """Length of the private key that a value starts with, in DER as PKCS#1, PKCS#8 or SEC 1 nest it; 0 if there is none."""
+    head = read(0, 9)
     width = head[1] & 0x7F if head[1:2] >= b"\x80" else 0
-    if head[:1] != b"\x30" or head[2 + width:4 + width] != b"\2\1":
+    if head[:1] != b"\x30" or head[2 + width:4 + width] != b"\2\1":  # the first item is no version number
         return 0
-    return 2 + width + (int.from_bytes(head[2:2 + width]) if width else head[1])
+    size = 2 + width + (int.from_bytes(head[2:2 + width]) if width else head[1])
+    fields = der_items(read, 2 + width, size)
+    if not fields:
+        return 0
+    tags = [tag for tag, _, _ in fields]
+    integers = len(tags) >= 9 and tags[:9] == [2] * 9
+    wrapped = len(tags) >= 3 and tags[1:3] == [0x30, 4] and bool(der_items(read, *fields[1][1:]))
+    curve = (len(tags) >= 2 and tags[1] == 4 and read(*fields[0][1:]) == b"\1"
+             and fields[1][2] - fields[1][1] in (24, 28, 32, 48, 66))
+    return size if integers or wrapped or curve else 0
 
 
-def openssh_size(data: bytes) -> int:
-    """Length of the OpenSSH key that starts ``data``; 0 if ``data`` ends before it."""
+def openssh_key_size(read: Reader) -> int | None:
+    """Length of the OpenSSH key that a value starts with; 0 if there is none, None if only its beginning is left."""
     at = len(OPENSSH)
-    for _ in range(3):
-        at += 4 + int.from_bytes(data[at:at + 4])
-    left, at = int.from_bytes(data[at:at + 4]) + 1, at + 4  # the public keys and the private part
-    while left and at < len(data):
-        left, at = left - 1, at + 4 + int.from_bytes(data[at:at + 4])
-    return at if not left and at <= len(data) else 0
+
+    def number() -> int | None:
+        digits = read(at, at + 4)
+        return int.from_bytes(digits) if len(digits) == 4 else None
+
+    for _ in range(3):  # cipher, derivation and its options, each behind its length
+        length = number()
+        if length is None:
+            return 0
+        at += 4 + length
+    if number() != 1:  # the format allows for more keys, but no program writes or reads them
+        return 0
+    at += 4
+    for _ in range(2):  # the public and the private part
+        length = number()
+        if length is None:
+            return None
+        at += 4 + length
+    return at
 
 
 def from_base64(run: str) -> bytes:
@@ -110,14 +120,6 @@ def from_base64(run: str) -> bytes:
         return b""
 
 
-def from_hex(run: str) -> bytes:
-    """The decoded run; empty if it does not decode."""
-    try:
-        return bytes.fromhex(run)
-    except ValueError:
-        return b""
-
-
 def is_token_header(part: str) -> bool:
     """Whether the first part of a signed token is a JSON object that names its algorithm."""
     try:
@@ -127,27 +129,44 @@ def is_token_header(part: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
+def reader(run: str, start: int, bits: int) -> Reader:
+    """Reads parts of the value that is encoded from ``start`` to the end of ``run``: base64 (6 bits a digit) or hex (4)."""
+
+    def read(first: int, last: int) -> bytes:
+        if bits == 4:
+            digits = run[start + 2 * first:start + 2 * last]
+            return bytes.fromhex(digits[:len(digits) // 2 * 2])
+        skipped = first // 3
+        digits = run[start + 4 * skipped:start - 4 * last // -3]
+        return from_base64(digits[:len(digits) - (len(digits) % 4 == 1)])[first - 3 * skipped:last - 3 * skipped]
+
+    return read
+
+
 def keys_in(joined: str) -> Iterator[tuple[int, int | None]]:
-    """Start and end of every base64 or hex private key in a text without gaps; no end for one cut short."""
-    for starts, run, decode, bits in ((BASE64_KEY, BASE64_RUN, from_base64, 6), (HEX_KEY, HEX_DIGITS, from_hex, 4)):
+    """Start and end of every base64 or hex private key in a text without gaps; no end for one cut short.
+
+    Only the lengths in a key are decoded, up to the first that no key has, so
+    the time does not grow with the length that a value claims.
+    """
+    for starts, runs, bits in ((BASE64_KEY, BASE64_RUN, 6), (HEX_KEY, HEX_DIGITS, 4)):
         last = 0
+        run = None
         for m in starts.finditer(joined):
             at = m.start()
             if at < last:
                 continue
-            if len(m[0]) > 2:
-                digits = run.match(joined, at)[0]
-                # Whole bytes only: a single digit too many comes from the text behind the key.
-                data = decode(digits[:len(digits) - (len(digits) % (24 // bits) == 1)])
-                size = openssh_size(data)
-                if not size and is_private_key(data):
-                    yield at, None
-            else:
-                size = der_size(decode(joined[at:at + 72 // bits]))
-                data = decode(joined[at:at - size * 8 // -bits]) if size * 8 <= (len(joined) - at) * bits else b""
-            if size and is_private_key(data):
-                last = at - size * 8 // -bits
-                yield at, last
+            if run is None or at >= run.end():
+                run = runs.match(joined, at)
+                digits = run[0]
+            openssh = len(m[0]) > 2
+            size = (openssh_key_size if openssh else der_key_size)(reader(digits, at - run.start(), bits))
+            end = at - (size or 0) * 8 // -bits
+            if size and end <= run.end():
+                last = end
+                yield at, end
+            elif openssh and size != 0:
+                yield at, None
 
 
 def encoded_files(joined: str) -> Iterator[tuple[int, int]]:
@@ -180,9 +199,14 @@ def confirmed_keys(text: str) -> Iterator[tuple[int, int]]:
     def place(at: int) -> int:
         return at + gaps[bisect_right(places, at) - 1]
 
+    cut = 0
     for start, end in found:
-        yield place(start), (CUT_KEY.match(text, place(start)) if end is None
-                             else PADDING.match(text, place(end - 1) + 1)).end()
+        first = place(start)
+        if end is not None:
+            yield first, PADDING.match(text, place(end - 1) + 1).end()
+        elif first >= cut:  # one that begins inside another is part of it
+            cut = CUT_KEY.match(text, first).end()
+            yield first, cut
 
 
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
