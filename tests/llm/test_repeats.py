@@ -5,6 +5,7 @@ import re
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpora import documents, prose, sample_texts
 
@@ -93,3 +94,14 @@ def test_index_finds_the_earliest_holder_of_every_window():
     found = earliest_holders(pieces, holders)
     for row, piece in zip(found, pieces):
         assert [first[piece[i:i + 50]] for i in range(len(piece) - 49)] == row[:len(piece) - 49].tolist()
+
+
+def test_an_index_takes_few_pieces_at_a_time(monkeypatch):
+    sizes = []
+    monkeypatch.setattr(run_length_index, "held_earlier", lambda block: sizes.append(len(block)))
+    n = 10_000
+    pieces = pa.RecordBatch.from_arrays([pa.array(range(n)), pa.array([b"%050d" % i for i in range(n)]),
+                                         pa.array([1] * n), pa.array([2] * n)], schema=run_length_index.PIECES)
+    list(run_length_index._search(run_length_index.CROWDED)(iter([pieces])))
+    assert sum(sizes) == n
+    assert max(sizes) <= run_length_index.BLOCK + run_length_index.STEP
